@@ -12,6 +12,7 @@ from postpulse.functions.rules import (
     null_if_like,
     pair_coordinates,
     parse_follower_count,
+    parse_payload_id,
     parse_timestamp,
     parse_whole_number,
     remove_text,
@@ -32,6 +33,7 @@ __all__ = [
     "null_if_like",
     "pair_coordinates",
     "parse_follower_count",
+    "parse_payload_id",
     "parse_timestamp",
     "parse_whole_number",
     "remove_text",

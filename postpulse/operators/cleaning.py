@@ -7,6 +7,8 @@ the batch job clean identically.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,18 +33,20 @@ def _as_timestamp(df: DataFrame, name: str):
     return F.col(name).cast("timestamp")
 
 
-def clean_posts(raw: DataFrame) -> DataFrame:
+def clean_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw posts to clean posts.
 
     Nulls the sentinel values of :data:`POST_SENTINELS`, parses follower counts
     (``25k`` -> 25000), removes ``Local save in `` from save_location, renames
-    ``index`` to ``ind`` and drops ``downloaded``.
+    ``index`` to ``ind`` and drops ``downloaded``. ``keep`` columns (stream
+    metadata, for example) are passed through in front.
     """
     def rule(name):
         return null_if_like(F.col(name), POST_SENTINELS[name]) if name in POST_SENTINELS \
             else F.col(name)
 
     return raw.select(
+        *keep,
         F.col("index").cast("bigint").alias("ind"),
         F.col("unique_id"),
         rule("title").alias("title"),
@@ -57,10 +61,11 @@ def clean_posts(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_geo(raw: DataFrame) -> DataFrame:
+def clean_geo(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw locations to clean locations: ``[latitude, longitude]`` coordinates
     and a parsed UTC timestamp; country is kept exactly as sent."""
     return raw.select(
+        *keep,
         F.col("ind").cast("bigint").alias("ind"),
         F.col("country"),
         pair_coordinates("latitude", "longitude").alias("coordinates"),
@@ -68,9 +73,10 @@ def clean_geo(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
+def clean_users(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw users to clean users: full name, integer age, parsed sign-up time."""
     return raw.select(
+        *keep,
         F.col("ind").cast("bigint").alias("ind"),
         join_names("first_name", "last_name").alias("user_name"),
         parse_whole_number(F.col("age").cast("string")).alias("age"),

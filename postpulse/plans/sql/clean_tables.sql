@@ -1,8 +1,9 @@
 -- Cleaned posts, locations and users over the raw tables pin_posts,
 -- geo_points and user_records (DuckDB dialect). Used as common table
--- expressions in front of every reference query in this folder.
+-- expressions in front of every reference query in this folder. Over
+-- decoded stream messages, /*meta*/ passes the message metadata through.
 clean_posts AS (
-    SELECT
+    SELECT /*meta*/
         CAST("index" AS BIGINT) AS ind,
         unique_id,
         CASE WHEN title LIKE 'No Title Data Available' THEN NULL ELSE title END AS title,
@@ -39,7 +40,7 @@ clean_posts AS (
     )
 ),
 clean_geo AS (
-    SELECT
+    SELECT /*meta*/
         CAST(ind AS BIGINT) AS ind,
         country,
         [CAST(latitude AS DOUBLE), CAST(longitude AS DOUBLE)] AS coordinates,
@@ -47,7 +48,7 @@ clean_geo AS (
     FROM geo_points
 ),
 clean_users AS (
-    SELECT
+    SELECT /*meta*/
         CAST(ind AS BIGINT) AS ind,
         concat_ws(' ', first_name, last_name) AS user_name,
         TRY_CAST(NULLIF(regexp_extract(age, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS INTEGER) AS age,
