@@ -18,20 +18,21 @@ def topic_folder(root: str, prefix: str, entity: str) -> str:
 
 
 def land_topic(df: DataFrame, root: str, prefix: str, entity: str,
-               partitions: int = 1) -> int:
+               partitions: int = 1, mode: str = "overwrite") -> int:
     """Write ``df`` as the JSON-lines topic of ``entity`` and return the
     number of lines written (counted while writing, with no second pass).
 
     Records are spread over ``partitions`` folders by a hash of their id, as
-    a keyed message topic would; a previous landing at the same place is
-    replaced. NULL fields are written as JSON null, never omitted.
+    a keyed message topic would. With ``mode="overwrite"`` a previous landing
+    at the same place is replaced; with ``"append"`` the records are added as
+    new files next to the old ones. NULL fields are written as JSON null.
     """
     id_col = ID_COLUMNS[entity]
     counter = Observation(f"land_{entity}")
     keyed = df.withColumn("partition", F.pmod(F.xxhash64(F.col(id_col)), F.lit(partitions))) \
         if partitions > 1 else df.withColumn("partition", F.lit(0))
     keyed = keyed.observe(counter, F.count(F.lit(1)).alias("records"))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (keyed.write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy("partition")
      .option("ignoreNullFields", "false").option("compression", "none")
      .json(topic_folder(root, prefix, entity)))
@@ -39,9 +40,9 @@ def land_topic(df: DataFrame, root: str, prefix: str, entity: str,
 
 
 def land_topic_folders(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                       prefix: str, partitions: int = 1) -> DataFrame:
+                       prefix: str, partitions: int = 1, mode: str = "overwrite") -> DataFrame:
     """Land each entity's table (keys pin, geo, user) and report lines written."""
-    counts = [(entity, land_topic(df, root, prefix, entity, partitions))
+    counts = [(entity, land_topic(df, root, prefix, entity, partitions, mode))
               for entity, df in tables.items()]
     return spark.createDataFrame(counts, "entity string, records bigint")
 
