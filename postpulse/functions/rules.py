@@ -161,3 +161,20 @@ def parse_payload_id(text: Column | str, field: str) -> Column:
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of a timestamp in the session time zone (UTC)."""
     return F.year(_col(ts))
+
+
+def pair_coordinates_udf():
+    """:func:`pair_coordinates` as an Arrow-batched Python UDF.
+
+    Kept for callers that register Python functions; the built-in
+    :func:`pair_coordinates` is the fast path and gives the same values.
+    The function is defined here so that it travels to the Python workers
+    with the task, without the package installed on the executors.
+    """
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    def pair(latitude, longitude):
+        return [None if latitude is None else float(latitude),
+                None if longitude is None else float(longitude)]
+
+    return F.udf(pair, ArrayType(DoubleType()), useArrow=True)

@@ -85,3 +85,37 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """
     top = df.select(F.max(column)).scalar()
     return df.where(F.col(column) == top)
+
+
+def rank_in_group_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Order],
+                         rank_col: str = "rank") -> DataFrame:
+    """:func:`rank_in_group` for groups of any size.
+
+    A window sorts each group inside one task, so a group holding a third of
+    the rows is ranked by one task. Here the rows are range-partitioned and
+    sorted by (keys, order, every other column), so a large group spans many
+    tasks; each row's number is its place inside its partition plus the
+    group's rows in earlier partitions, taken from a small table with one
+    row per (partition, group). Rows equal in every column are
+    interchangeable; all others get the same numbers as with a window.
+    """
+    rest = [c for c in df.columns if c not in set(keys) | {o[0] for o in order}]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order_columns(order) \
+        + [F.col(c).asc_nulls_first() for c in rest]
+    tagged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) \
+        .withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_local", F.monotonically_increasing_id())
+    pieces = tagged.groupBy("_part", *keys).agg(F.min("_local").alias("_first"),
+                                                F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    renamed = pieces.select(F.col("_part").alias("_p2"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+                            "_first", "_before")
+    cond = F.col("_part") == F.col("_p2")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = tagged.join(renamed, cond)
+    return joined.withColumn(rank_col, (F.col("_local") - F.col("_first") + F.col("_before")
+                                        + F.lit(1)).cast("int")) \
+        .select(*df.columns, rank_col)
