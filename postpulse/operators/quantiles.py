@@ -8,9 +8,13 @@ median is 2).
   (``percentile_approx``): partial sketches are built map-side and merged, so
   its cost does not depend on group size. Its rank error is at most
   ``1 / accuracy`` of the group size.
-* ``exact_lower_quantile`` first counts each distinct (group, value) pair
-  (map-side combine), then walks the running count of a group's distinct
-  values. Only distinct values per group move through the sort, never rows.
+* ``exact_lower_quantile`` is exact and never sorts a whole group in one
+  task. A sketch first brackets the answer between two values whose ranks
+  are a few thousandths of the group apart; the values below the bracket are
+  only counted (map-side combined), and only the distinct values inside the
+  bracket are sorted to find the exact rank. A group whose bracket misses the
+  target (outside the sketch's guarantee) is redone by a full sort of its
+  distinct values, so the result is exact in every case.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from pyspark.sql import functions as F
 #: Default sketch accuracy: rank error below 1/100,000 of the group size.
 DEFAULT_ACCURACY = 100_000
 
+#: Sketch accuracy used to bracket exact quantiles.
+BRACKET_ACCURACY = 10_000
+
 
 def approx_lower_quantile(value: Column | str, p: float | Sequence[float],
                           accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -32,25 +39,65 @@ def approx_lower_quantile(value: Column | str, p: float | Sequence[float],
     return F.percentile_approx(c, float(p), accuracy)
 
 
+def _pick(counts: DataFrame, keys: Sequence[str], value: str, offset: str, target: str,
+          out: str) -> DataFrame:
+    """Smallest value whose running count (plus ``offset``) reaches ``target``."""
+    running = Window.partitionBy(*keys).orderBy(F.col(value)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_n").over(running) + F.col(offset))
+    return ranked.where(F.col("_cum") >= F.col(target)).groupBy(*keys).agg(
+        F.min(value).alias(out))
+
+
 def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float = 0.5,
-                         out: str = "quantile") -> DataFrame:
+                         out: str = "quantile", accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact lower ``p``-quantile of ``value`` per ``keys`` group.
 
     Returns one row per group that has at least one non-NULL value; groups
     with only NULLs are absent (callers left-join from their group list).
     NULL keys form their own group.
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding,
-                                                      Window.currentRow)
-    ranked = (counts
-              .withColumn("_cum", F.sum("_n").over(running))
-              .withColumn("_total", F.sum("_n").over(group)))
-    target = F.ceil(F.col("_total") * F.lit(float(p)))
-    return (ranked.where(F.col("_cum") >= target)
-            .groupBy(*keys).agg(F.min(value).alias(out)))
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    margin = 3.0 / accuracy
+    low_p, high_p = max(p - margin, 0.0), min(p + margin, 1.0)
+    brackets = present.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.percentile_approx(value, F.array(F.lit(low_p), F.lit(high_p)), accuracy)
+        .alias("_b")).select(
+        *keys, "_total", F.ceil(F.col("_total") * F.lit(float(p))).alias("_target"),
+        F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    placed = _join_keys(counts, brackets, keys).withColumn(
+        "_side", F.when(F.col(value) < F.col("_lo"), F.lit(-1))
+        .when(F.col(value) > F.col("_hi"), F.lit(1)).otherwise(F.lit(0)))
+    sides = placed.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_side") == -1, F.col("_n")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("_side") == 0, F.col("_n")).otherwise(0)).alias("_inside"),
+        F.first("_target").alias("_target"))
+    ok = sides.where((F.col("_below") < F.col("_target"))
+                     & (F.col("_below") + F.col("_inside") >= F.col("_target")))
+    inside = _join_keys(placed.where(F.col("_side") == 0).select(*keys, value, "_n"), ok, keys)
+    exact = _pick(inside, keys, value, "_below", "_target", out)
+    missed = _join_keys(counts, sides.select(*keys, "_target"), keys, "inner") \
+        .join(ok.select(*[F.col(k).alias(f"_ok_{k}") for k in keys]),
+              _null_safe_cond(keys, "_ok_"), "left_anti") \
+        .withColumn("_zero", F.lit(0))
+    fallback = _pick(missed, keys, value, "_zero", "_target", out)
+    return exact.unionByName(fallback)
+
+
+def _null_safe_cond(keys: Sequence[str], prefix: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
+    return cond
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+               how: str = "inner") -> DataFrame:
+    if not keys:
+        raise ValueError("exact quantiles need at least one grouping key")
+    return null_safe_join(left, right, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -236,23 +236,39 @@ def match_events(stream_a: DataFrame, stream_b: DataFrame, stream_c: DataFrame,
                           "post_time", "user_name", "age")
 
 
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest batch stored by :func:`write_batch` (optionally before a batch)."""
+    stored = read_batches(spark, path, before)
+    if stored is None:
+        return None
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return stored.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def category_counts_from_pairs(pairs: DataFrame, root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Keep ``<root>/totals`` equal to matched pairs and non-NULL categories per
-    (country, category). Each batch's partial counts are stored idempotently
-    under its batch id; the totals are their sum, rewritten after each batch."""
+    """Keep matched pairs and non-NULL categories per (country, category)
+    current under ``<root>/totals``.
+
+    Each micro-batch adds its own counts to the previous totals and stores
+    the sum as a new version under its batch id, so a batch costs the size
+    of the totals (one row per pair of values), and a replayed batch
+    recomputes the same version from the same inputs.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = batch.groupBy("country", "category").agg(
             F.count(F.lit(1)).alias("pairs"),
             F.count("category").alias("category_count"))
-        write_batch(partial, f"{root}/partials", batch_id)
-        stored = read_batches(spark, f"{root}/partials", before=batch_id + 1)
-        if stored is not None:
-            totals = stored.groupBy("country", "category").agg(
-                F.sum("pairs").cast("bigint").alias("pairs"),
-                F.sum("category_count").cast("bigint").alias("category_count"))
-            totals.write.mode("overwrite").parquet(f"{root}/totals")
+        previous = latest_batch(spark, f"{root}/totals", before=batch_id)
+        if previous is not None:
+            partial = previous.unionByName(partial)
+        totals = partial.groupBy("country", "category").agg(
+            F.sum("pairs").cast("bigint").alias("pairs"),
+            F.sum("category_count").cast("bigint").alias("category_count"))
+        write_batch(totals, f"{root}/totals", batch_id)
 
     writer = pairs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -311,11 +327,11 @@ def run_stream_category_counts_by_country(spark: SparkSession, source_dir: str)
     folder = new_work_folder(spark, "stream-category-counts")
     pairs = match_post_geo(open_capture(spark, source_dir), open_capture(spark, source_dir))
     category_counts_from_pairs(pairs, folder, f"{folder}/checkpoint").awaitTermination()
-    try:
-        return spark.read.parquet(f"{folder}/totals")
-    except AnalysisException:
+    totals = latest_batch(spark, f"{folder}/totals")
+    if totals is None:
         return spark.createDataFrame([], "country string, category string, pairs bigint, "
                                          "category_count bigint")
+    return totals
 
 
 def run_stream_match_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans.sql import report_counts_sql
+from postpulse.plans.sql import reference_sql, report_counts_sql
 from postpulse.schemas import STREAM_MESSAGES
 from postpulse.sources.tables import read_stream_capture
 from postpulse.streaming import ingest, stateful
@@ -81,3 +81,26 @@ def test_dedupe_keeps_one_copy_across_batches_and_restarts(spark, odd, tmp_path)
     got = stateful.read_deduped(spark, target)
     assert got.count() == capture.dropDuplicates(stateful.MESSAGE_KEY).count()
     assert got.groupBy(*stateful.MESSAGE_KEY).count().where("count > 1").count() == 0
+
+
+def test_stream_totals_accumulate_over_daily_batches(spark, sf001, tmp_path):
+    capture = read_stream_capture(spark, sf001)
+    days = sorted(r[0] for r in capture.select(
+        F.to_date("approximate_arrival_timestamp")).distinct().collect())
+    folder = tmp_path / "capture"
+    # files land one day after another, as a stream delivers them
+    for i, day in enumerate(days):
+        capture.where(F.to_date("approximate_arrival_timestamp") == day) \
+            .coalesce(1).write.parquet(str(folder / f"day={i:02d}"))
+
+    def stream():
+        return ingest.open_stream(spark, str(folder), options={
+            "recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+
+    pairs = stateful.match_post_geo(stream(), stream())
+    root = str(tmp_path / "counts")
+    stateful.category_counts_from_pairs(pairs, root, str(tmp_path / "ck")).awaitTermination()
+    got = stateful.latest_batch(spark, f"{root}/totals").collect()
+    expected = duck(sf001).execute(
+        reference_sql("stream_category_counts_by_country")).fetchall()
+    assert_same_bag(got, expected)
