@@ -8,13 +8,15 @@ median is 2).
   (``percentile_approx``): partial sketches are built map-side and merged, so
   its cost does not depend on group size. Its rank error is at most
   ``1 / accuracy`` of the group size.
-* ``exact_lower_quantile`` is exact and never sorts a whole group in one
-  task. A sketch first brackets the answer between two values whose ranks
-  are a few thousandths of the group apart; the values below the bracket are
-  only counted (map-side combined), and only the distinct values inside the
-  bracket are sorted to find the exact rank. A group whose bracket misses the
-  target (outside the sketch's guarantee) is redone by a full sort of its
-  distinct values, so the result is exact in every case.
+* ``exact_lower_quantile`` is exact and never sorts a large group in one
+  task. Values are first counted per (group, value), map-side combined. A
+  group of bounded size then sorts its distinct values directly. For a large
+  group a sketch brackets the answer between two values whose ranks are a
+  few thousandths of the group apart; the values below the bracket are only
+  counted, and only the distinct values inside it are sorted to find the
+  exact rank. A group whose bracket misses the target (outside the sketch's
+  guarantee) is redone by a full sort of its distinct values, so the result
+  is exact in every case.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ DEFAULT_ACCURACY = 100_000
 #: Sketch accuracy used to bracket exact quantiles.
 BRACKET_ACCURACY = 10_000
 
+#: Groups with at most this many values are ranked directly (one sort of
+#: their distinct values in one task); larger groups are bracketed first.
+DIRECT_GROUP_LIMIT = 1_000_000
+
 
 def approx_lower_quantile(value: Column | str, p: float | Sequence[float],
                           accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -50,24 +56,40 @@ def _pick(counts: DataFrame, keys: Sequence[str], value: str, offset: str, targe
 
 
 def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float = 0.5,
-                         out: str = "quantile", accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+                         out: str = "quantile", accuracy: int = BRACKET_ACCURACY,
+                         direct_limit: int = DIRECT_GROUP_LIMIT) -> DataFrame:
     """Exact lower ``p``-quantile of ``value`` per ``keys`` group.
 
     Returns one row per group that has at least one non-NULL value; groups
     with only NULLs are absent (callers left-join from their group list).
-    NULL keys form their own group.
+    NULL keys form their own group. Groups of up to ``direct_limit`` values
+    sort their distinct values directly; larger ones are bracketed by a
+    quantile sketch first, so no task sorts more than a thin slice of them.
     """
     present = df.where(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total")).withColumn(
+        "_target", F.ceil(F.col("_total") * F.lit(float(p))))
+    small = _join_keys(counts, totals.where(F.col("_total") <= direct_limit), keys) \
+        .withColumn("_zero", F.lit(0))
+    direct = _pick(small, keys, value, "_zero", "_target", out)
+    large = totals.where(F.col("_total") > direct_limit).select(*keys, "_target")
+    return direct.unionByName(_bracketed(present, counts, large, keys, value, p, out, accuracy))
+
+
+def _bracketed(present: DataFrame, counts: DataFrame, large: DataFrame, keys: Sequence[str],
+               value: str, p: float, out: str, accuracy: int) -> DataFrame:
+    """Exact quantiles of the ``large`` groups: a sketch brackets the target
+    rank, values below the bracket are only counted, and only the distinct
+    values inside it are sorted. Groups whose bracket misses the target
+    (outside the sketch's guarantee) are sorted in full."""
     margin = 3.0 / accuracy
     low_p, high_p = max(p - margin, 0.0), min(p + margin, 1.0)
-    brackets = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_total"),
+    big_rows = _join_keys(present, large.select(*keys), keys)
+    brackets = big_rows.groupBy(*keys).agg(
         F.percentile_approx(value, F.array(F.lit(low_p), F.lit(high_p)), accuracy)
-        .alias("_b")).select(
-        *keys, "_total", F.ceil(F.col("_total") * F.lit(float(p))).alias("_target"),
-        F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    placed = _join_keys(counts, brackets, keys).withColumn(
+        .alias("_b")).select(*keys, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    placed = _join_keys(_join_keys(counts, large, keys), brackets, keys).withColumn(
         "_side", F.when(F.col(value) < F.col("_lo"), F.lit(-1))
         .when(F.col(value) > F.col("_hi"), F.lit(1)).otherwise(F.lit(0)))
     sides = placed.groupBy(*keys).agg(
@@ -78,7 +100,7 @@ def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, p: floa
                      & (F.col("_below") + F.col("_inside") >= F.col("_target")))
     inside = _join_keys(placed.where(F.col("_side") == 0).select(*keys, value, "_n"), ok, keys)
     exact = _pick(inside, keys, value, "_below", "_target", out)
-    missed = _join_keys(counts, sides.select(*keys, "_target"), keys, "inner") \
+    missed = _join_keys(counts, sides.select(*keys, "_target"), keys) \
         .join(ok.select(*[F.col(k).alias(f"_ok_{k}") for k in keys]),
               _null_safe_cond(keys, "_ok_"), "left_anti") \
         .withColumn("_zero", F.lit(0))

@@ -1,9 +1,10 @@
 """Seeded sampling of posting events across tables, and paging by position.
 
 ``draw_keys`` makes the key of draw d a pure function of (seed, d): the
-64-bit xxHash of the pair, reduced into the key range. The same seed and
-count give the same keys on any cluster and any partitioning, with no
-driver-side random generator.
+first 60 bits of the MD5 digest of the text ``"<seed>:<d>"``, reduced into
+the key range. The same seed and count give the same keys on any cluster and
+any partitioning, with no driver-side random generator, and any SQL engine
+with ``md5`` can repeat the draws.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ def draw_keys(spark: SparkSession, n: int, seed: int, low: Column, high: Column)
     """Draws 0..n-1 with a key uniform in [low, high]; ``low``/``high`` may be
     literal or scalar-subquery columns."""
     span = high.cast("bigint") - low.cast("bigint") + F.lit(1).cast("bigint")
-    hashed = F.xxhash64(F.lit(seed).cast("bigint"), F.col("id"))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
+    hashed = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
     return spark.range(n).select(F.col("id").alias("draw"),
                                  (low.cast("bigint") + F.pmod(hashed, span)).alias("ind"))
 

@@ -29,11 +29,14 @@ def test_exact_quantile_matches_brute_force(spark, p):
     rows += [(None, 3), (None, 1), (None, 2), ("nulls", None), ("one", 42)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(7)
     got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", p).collect()}
+    bracketed = {r.k: r.quantile for r in
+                 exact_lower_quantile(df, ["k"], "v", p, direct_limit=10).collect()}
     groups = {}
     for k, v in rows:
         if v is not None:
             groups.setdefault(k, []).append(v)
     assert got == {k: _lower(vs, p) for k, vs in groups.items()}
+    assert bracketed == got
 
 
 def test_bracket_fallback_keeps_results_exact(spark):
@@ -41,5 +44,6 @@ def test_bracket_fallback_keeps_results_exact(spark):
     rng = random.Random(9)
     rows = [("a", rng.randint(0, 1000)) for _ in range(5000)] + [("b", 1), ("b", 2)]
     df = spark.createDataFrame(rows, "k string, v int")
-    got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", 0.5, accuracy=2).collect()}
+    got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", 0.5, accuracy=2,
+                                                             direct_limit=1).collect()}
     assert got == {"a": _lower([v for k, v in rows if k == "a"], 0.5), "b": 1}
