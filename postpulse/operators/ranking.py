@@ -1,9 +1,10 @@
 """Top-per-group, rank-in-group and rows-at-maximum.
 
-``best_per_group`` picks one row per group as a hash aggregate: the minimum
-of a struct whose leading fields encode the requested order. It combines
-partial results map-side, needs no sort and no window, and a hot group costs
-no more than any other, so it is the choice for "the top row of each group".
+``best_per_group`` picks one row per group as an aggregate: the minimum of a
+struct whose leading fields encode the requested order. It combines partial
+results map-side and needs no window, so a hot group is reduced by every map
+task before any shuffle and costs no more than any other; it is the choice
+for "the top row of each group".
 ``top_k_per_group`` numbers rows with ``row_number`` for k > 1; Spark inserts a
 partial per-group limit before the shuffle, so each map task sends at most k
 rows per group.

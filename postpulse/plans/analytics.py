@@ -3,8 +3,8 @@ tags, map cells, trends, poster activity and sign-up cohorts.
 
 As in :mod:`postpulse.plans.reports`, joins on ``ind`` keep their
 multiplicity through weights (see :mod:`postpulse.operators.weighted`), and
-per-group winners come from hash aggregates rather than windows wherever a
-group can be large. Windows are used only over already-aggregated rows.
+per-group winners come from map-side combined aggregates rather than windows
+wherever a group can be large. Windows are used only over already-aggregated rows.
 """
 
 from __future__ import annotations

@@ -1,0 +1,2 @@
+"""Readers and writers: raw tables, JSON topic folders, CSV lookups, JDBC
+range reads, message envelopes and stored tables."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: ingestion, stateful stream jobs and
+incremental topic loading."""
