@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = build_session(
         "postpulse-tests", "local[8]",
-        {"spark.sql.shuffle.partitions": "8",
+        {"spark.sql.shuffle.partitions": "4",
          "spark.checkpoint.dir": str(checkpoints),
          "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
