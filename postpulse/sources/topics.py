@@ -17,19 +17,26 @@ def topic_folder(root: str, prefix: str, entity: str) -> str:
     return f"{root.rstrip('/')}/topics/{prefix}.{entity}"
 
 
+def id_partition(id_col, partitions: int):
+    """Topic partition of a record: the first 60 bits of the MD5 digest of its
+    id text, modulo the partition count (NULL ids give a NULL partition)."""
+    digest = F.conv(F.substring(F.md5(id_col.cast("string")), 1, 15), 16, 10).cast("bigint")
+    return F.pmod(digest, F.lit(partitions)).cast("int")
+
+
 def land_topic(df: DataFrame, root: str, prefix: str, entity: str,
                partitions: int = 1, mode: str = "overwrite") -> int:
     """Write ``df`` as the JSON-lines topic of ``entity`` and return the
     number of lines written (counted while writing, with no second pass).
 
-    Records are spread over ``partitions`` folders by a hash of their id, as
-    a keyed message topic would. With ``mode="overwrite"`` a previous landing
+    Records are spread over ``partitions`` folders by :func:`id_partition`,
+    as a keyed message topic would. With ``mode="overwrite"`` a previous landing
     at the same place is replaced; with ``"append"`` the records are added as
     new files next to the old ones. NULL fields are written as JSON null.
     """
     id_col = ID_COLUMNS[entity]
     counter = Observation(f"land_{entity}")
-    keyed = df.withColumn("partition", F.pmod(F.xxhash64(F.col(id_col)), F.lit(partitions))) \
+    keyed = df.withColumn("partition", id_partition(F.col(id_col), partitions)) \
         if partitions > 1 else df.withColumn("partition", F.lit(0))
     keyed = keyed.observe(counter, F.count(F.lit(1)).alias("records"))
     (keyed.write.mode(mode).option("partitionOverwriteMode", "static")
