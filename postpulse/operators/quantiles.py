@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.session import materialize
+
 #: Default sketch accuracy: rank error below 1/100,000 of the group size.
 DEFAULT_ACCURACY = 100_000
 
@@ -67,7 +69,7 @@ def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, p: floa
     quantile sketch first, so no task sorts more than a thin slice of them.
     """
     present = df.where(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total")).withColumn(
         "_target", F.ceil(F.col("_total") * F.lit(float(p))))
     small = _join_keys(counts, totals.where(F.col("_total") <= direct_limit), keys) \

@@ -17,7 +17,7 @@ from postpulse.operators.quantiles import exact_lower_quantile, null_safe_join
 from postpulse.operators.ranking import best_per_group, top_k_per_group
 from postpulse.operators.weighted import WEIGHT, expand_weights, weigh, weighted_join
 from postpulse.plans.reports import category_counts, load_clean, with_age_group
-from postpulse.session import new_work_folder
+from postpulse.session import materialize, new_work_folder
 from postpulse.sources.sinks import store_table
 
 _BY_CATEGORY_COUNT = [("category_count", "desc", "last"), ("category", "asc", "last")]
@@ -167,7 +167,7 @@ def poster_activity_span(posts: DataFrame, geo: DataFrame) -> DataFrame:
     """
     p = posts.where(F.col("poster_name").isNotNull()).select("ind", "poster_name").distinct()
     g = geo.where(F.col("timestamp").isNotNull()).select("ind", "timestamp").distinct()
-    triples = p.join(g, "ind").withColumn("_day", F.to_date("timestamp"))
+    triples = materialize(p.join(g, "ind").withColumn("_day", F.to_date("timestamp")))
     seconds = F.unix_micros("timestamp")
     within = Window.partitionBy("poster_name", "_day").orderBy("timestamp", "ind")
     inner_gaps = triples.withColumn("_gap", seconds - F.lag(seconds).over(within)) \

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session time zone (all timestamps in the
 #: data are UTC), adaptive execution for runtime re-planning and skew joins,
@@ -56,3 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store an intermediate result that several branches of a job read.
+
+    With a checkpoint folder the rows are written there once (a reliable
+    checkpoint: durable, and the lineage before it is cut, so a lost executor
+    never recomputes the work behind it). Without one the DataFrame is
+    returned as it is and each branch recomputes it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
