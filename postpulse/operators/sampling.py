@@ -35,20 +35,17 @@ def sample_aligned(spark: SparkSession, tables: dict[str, DataFrame], id_columns
     draws, and the matches are expanded spread over tasks, so a hot id hit
     by many draws is not expanded in one task.
     """
-    ids = None
-    for entity, df in tables.items():
-        one = df.select(F.col(id_columns[entity]).cast("bigint").alias("ind"))
-        ids = one if ids is None else ids.unionByName(one)
-    bounds = ids.agg(F.min("ind").alias("lo"), F.max("ind").alias("hi"))
-    low = bounds.select("lo").scalar()
-    high = bounds.select("hi").scalar()
-    draws = draw_keys(spark, n, seed, low, high)
-    parts = []
+    counts = {}
     for entity, df in tables.items():
-        counts = df.groupBy(F.col(id_columns[entity]).cast("bigint").alias("ind")) \
+        counts[entity] = df.groupBy(F.col(id_columns[entity]).cast("bigint").alias("ind")) \
             .agg(F.count(F.lit(1)).alias(WEIGHT))
-        hits = draws.join(counts, "ind").withColumn("entity", F.lit(entity))
-        parts.append(hits)
+    ids = None
+    for per_id in counts.values():
+        ids = per_id.select("ind") if ids is None else ids.unionByName(per_id.select("ind"))
+    bounds = ids.agg(F.struct(F.min("ind").alias("lo"), F.max("ind").alias("hi"))).scalar()
+    draws = draw_keys(spark, n, seed, bounds["lo"], bounds["hi"])
+    parts = [draws.join(per_id, "ind").withColumn("entity", F.lit(entity))
+             for entity, per_id in counts.items()]
     matched = parts[0]
     for p in parts[1:]:
         matched = matched.unionByName(p)

@@ -100,7 +100,8 @@ def median_followers_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
     follower_count) tuples, and distinct non-NULL posters, per country."""
     p = posts.select("ind", "poster_name", "follower_count").distinct()
     g = geo.select("ind", "country").distinct()
-    tuples = p.join(g, "ind").select("country", "poster_name", "follower_count").distinct()
+    tuples = materialize(
+        p.join(g, "ind").select("country", "poster_name", "follower_count").distinct())
     posters = tuples.groupBy("country").agg(F.count_distinct("poster_name").alias("posters"))
     medians = exact_lower_quantile(tuples, ["country"], "follower_count", 0.5,
                                    "median_follower_count")
