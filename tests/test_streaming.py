@@ -104,3 +104,40 @@ def test_stream_totals_accumulate_over_daily_batches(spark, sf001, tmp_path):
     expected = duck(sf001).execute(
         reference_sql("stream_category_counts_by_country")).fetchall()
     assert_same_bag(got, expected)
+
+
+def _land_days(capture, folder, days, first):
+    for i, day in enumerate(days):
+        capture.where(F.to_date("approximate_arrival_timestamp") == day) \
+            .coalesce(1).write.parquet(str(folder / f"day={first + i:02d}"))
+
+
+@pytest.mark.parametrize("job", ["latest", "events"])
+def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job):
+    capture = read_stream_capture(spark, odd)
+    days = sorted(r[0] for r in capture.select(
+        F.to_date("approximate_arrival_timestamp")).distinct().collect())
+    folder = tmp_path / "capture"
+    half = len(days) // 2
+    _land_days(capture, folder, days[:half], 0)
+
+    def stream():
+        return ingest.open_stream(spark, str(folder), options={"recursiveFileLookup": "true"})
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        if job == "latest":
+            stateful.start_complete(stateful.latest_post_by_ind(stream()), out, ck) \
+                .awaitTermination()
+        else:
+            ingest.start_append(stateful.match_events(stream(), stream(), stream()), out, ck) \
+                .awaitTermination()
+
+    run()
+    run()  # a restart with no new input adds nothing
+    _land_days(capture, folder, days[half:], half)
+    run()
+    name = "stream_latest_post_by_ind" if job == "latest" else "stream_match_events"
+    expected = duck(odd).execute(reference_sql(name)).fetchall()
+    assert_same_bag(spark.read.parquet(out).collect(), expected)
