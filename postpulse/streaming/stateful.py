@@ -71,21 +71,22 @@ def dedupe_messages(stream: DataFrame, target: str, checkpoint: str,
     """Append each message (stream, shard, sequence number) once to ``target``.
 
     Copies of a message are identical, including their arrival time, so the
-    target is partitioned by arrival date and each batch is checked only
-    against the stored partitions of the dates it touches: no state grows
-    without bound and a copy arriving any time later is still recognised.
+    target is partitioned by arrival hour and each micro-batch is checked
+    only against the stored keys of the hours it touches (a few recent hours,
+    plus those of any late rows): no state grows without bound and a copy
+    arriving any time later is still recognised.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(MESSAGE_KEY).withColumn(
-            "arrival_date", F.to_date("approximate_arrival_timestamp"))
+            "arrival_hour", F.date_format("approximate_arrival_timestamp", "yyyy-MM-dd-HH"))
         seen = read_batches(spark, target, before=batch_id)
         if seen is not None:
-            dates = [r[0] for r in fresh.select("arrival_date").distinct().collect()]
-            seen = seen.where(F.col("arrival_date").isin(dates)).select(
-                "arrival_date", *MESSAGE_KEY)
-            fresh = fresh.join(seen, ["arrival_date", *MESSAGE_KEY], "left_anti")
-        write_batch(fresh, target, batch_id, ["arrival_date"])
+            hours = [r[0] for r in fresh.select("arrival_hour").distinct().collect()]
+            seen = seen.where(F.col("arrival_hour").isin(hours)).select(
+                "arrival_hour", *MESSAGE_KEY)
+            fresh = fresh.join(seen, ["arrival_hour", *MESSAGE_KEY], "left_anti")
+        write_batch(fresh, target, batch_id, ["arrival_hour"])
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
