@@ -14,7 +14,7 @@ be matched, and it must cover the stream's worst delivery delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -186,50 +186,76 @@ def latest_post_by_ind(stream: DataFrame) -> DataFrame:
 # Stream joins ------------------------------------------------------------------
 
 def _timed(stream: DataFrame, entity: str, prefix: str, lateness: str,
-           columns: list[str]) -> DataFrame:
-    cleaned = clean_entity(stream, entity, ["sequence_number", "approximate_arrival_timestamp"])
+           columns: list) -> DataFrame:
+    cleaned = clean_entity(stream, entity, ["sequence_number", "shard_id",
+                                            "approximate_arrival_timestamp"])
     return cleaned.where(F.col("ind").isNotNull()).select(
         F.col("ind").alias(f"{prefix}_ind"),
         F.col("sequence_number").alias(f"{prefix}_sequence"),
+        F.col("shard_id").alias(f"{prefix}_shard"),
         F.col("approximate_arrival_timestamp").alias(f"{prefix}_time"),
         *columns).withWatermark(f"{prefix}_time", lateness)
 
 
-def _within(a: str, b: str, minutes: int) -> F.Column:
+def _salted(df: DataFrame, prefix: str, salts: int) -> DataFrame:
+    """One salt per row, fixed by the message's shard and sequence number."""
+    return df.withColumn(f"{prefix}_salt", F.pmod(
+        F.xxhash64(f"{prefix}_shard", f"{prefix}_sequence"), F.lit(salts)).cast("int"))
+
+
+def _replicated(df: DataFrame, prefix: str, salts: int) -> DataFrame:
+    """Every row once per salt, so it meets each salted row of the other side."""
+    return df.withColumn(f"{prefix}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def _within(a: str, b: str, minutes: int) -> Column:
     return F.col(b).between(F.col(a) - F.expr(f"INTERVAL {minutes} MINUTES"),
                             F.col(a) + F.expr(f"INTERVAL {minutes} MINUTES"))
 
 
 def match_post_geo(stream_a: DataFrame, stream_b: DataFrame, lateness: str = DEFAULT_LATENESS,
-                   minutes: int = MATCH_WINDOW_MINUTES) -> DataFrame:
+                   minutes: int = MATCH_WINDOW_MINUTES, salts: int = 1) -> DataFrame:
     """Pairs of a post and a location message of one ind arriving within
-    ``minutes`` of each other (stream-stream inner join)."""
-    pins = _timed(stream_a, "pin", "pin", lateness, ["category", "follower_count"])
-    geos = _timed(stream_b, "geo", "geo", lateness,
-                  ["country", F.col("timestamp").alias("post_time")])
+    ``minutes`` of each other (stream-stream inner join).
+
+    With ``salts`` > 1 each post message gets one of ``salts`` salts and each
+    location message is replicated once per salt; the join key includes the
+    salt, so every pair is still found exactly once while one hot ind's
+    join state is spread over ``salts`` partitions.
+    """
+    pins = _salted(_timed(stream_a, "pin", "pin", lateness,
+                          ["category", "follower_count"]), "pin", salts)
+    geos = _replicated(_timed(stream_b, "geo", "geo", lateness,
+                              ["country", F.col("timestamp").alias("post_time")]), "geo", salts)
     joined = pins.join(geos, (F.col("pin_ind") == F.col("geo_ind"))
+                       & (F.col("pin_salt") == F.col("geo_salt"))
                        & _within("pin_time", "geo_time", minutes))
     return joined.select(F.col("pin_ind").alias("ind"), "pin_sequence", "geo_sequence",
                          "category", "follower_count", "country", "post_time")
 
 
 def match_events(stream_a: DataFrame, stream_b: DataFrame, stream_c: DataFrame,
-                 lateness: str = DEFAULT_LATENESS,
-                 minutes: int = MATCH_WINDOW_MINUTES) -> DataFrame:
+                 lateness: str = DEFAULT_LATENESS, minutes: int = MATCH_WINDOW_MINUTES,
+                 salts: int = 1) -> DataFrame:
     """Triples of post, location and user messages of one ind whose arrival
-    times are pairwise within ``minutes``."""
-    pins = _timed(stream_a, "pin", "pin", lateness, ["category", "follower_count"])
-    geos = _timed(stream_b, "geo", "geo", lateness,
-                  ["country", F.col("timestamp").alias("post_time")])
-    users = _timed(stream_c, "user", "user", lateness, ["user_name", "age"])
+    times are pairwise within ``minutes``; ``salts`` spreads a hot ind as in
+    :func:`match_post_geo` (the pair keeps the post's salt)."""
+    pins = _salted(_timed(stream_a, "pin", "pin", lateness,
+                          ["category", "follower_count"]), "pin", salts)
+    geos = _replicated(_timed(stream_b, "geo", "geo", lateness,
+                              ["country", F.col("timestamp").alias("post_time")]), "geo", salts)
+    users = _replicated(_timed(stream_c, "user", "user", lateness, ["user_name", "age"]),
+                        "user", salts)
     pairs = pins.join(geos, (F.col("pin_ind") == F.col("geo_ind"))
+                      & (F.col("pin_salt") == F.col("geo_salt"))
                       & _within("pin_time", "geo_time", minutes))
     # one event-time column per stream: the pair keeps the post's arrival as
     # its event time and carries the location's arrival as a plain value
-    pairs = pairs.select("pin_ind", "pin_sequence", "geo_sequence", "pin_time",
+    pairs = pairs.select("pin_ind", "pin_salt", "pin_sequence", "geo_sequence", "pin_time",
                          F.timestamp_micros(F.unix_micros("geo_time")).alias("geo_arrival"),
                          "category", "follower_count", "country", "post_time")
     triples = pairs.join(users, (F.col("pin_ind") == F.col("user_ind"))
+                         & (F.col("pin_salt") == F.col("user_salt"))
                          & _within("pin_time", "user_time", minutes)
                          & _within("geo_arrival", "user_time", minutes))
     return triples.select(F.col("pin_ind").alias("ind"), "pin_sequence", "geo_sequence",

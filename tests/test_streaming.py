@@ -141,3 +141,20 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job
     name = "stream_latest_post_by_ind" if job == "latest" else "stream_match_events"
     expected = duck(odd).execute(reference_sql(name)).fetchall()
     assert_same_bag(spark.read.parquet(out).collect(), expected)
+
+
+@pytest.mark.parametrize("salts", [1, 4])
+def test_salted_stream_joins_find_every_match_once(spark, odd, tmp_path, salts):
+    def stream():
+        return ingest.open_capture(spark, odd)
+
+    for name, frame in [
+        ("stream_match_post_geo", stateful.match_post_geo(stream(), stream(), salts=salts)),
+        ("stream_match_events", stateful.match_events(stream(), stream(), stream(),
+                                                      salts=salts)),
+    ]:
+        folder = tmp_path / name
+        ingest.start_append(frame, f"{folder}/out", f"{folder}/ck").awaitTermination()
+        out = spark.read.parquet(f"{folder}/out")
+        expected = duck(odd).execute(reference_sql(name)).fetchall()
+        assert_same_bag(out.collect(), expected)
