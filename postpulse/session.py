@@ -7,6 +7,7 @@ durable storage so that a lost executor or a restarted driver finds it again.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +40,18 @@ def build_session(app_name: str = "postpulse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session names none: a machine-local default would not
-    survive the loss of the machine.
+    A session running in local mode without one gets a fresh folder of its
+    own (everything runs on this machine anyway). On a cluster the setting is
+    required: a machine-local default would not survive the loss of the
+    machine, so this raises instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared durable storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared durable storage")
+        root = tempfile.mkdtemp(prefix="postpulse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -61,15 +65,9 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Store an intermediate result that several branches of a job read.
 
-    With a checkpoint folder the rows are written there once (a reliable
-    checkpoint: durable, and the lineage before it is cut, so a lost executor
-    never recomputes the work behind it). Without one the DataFrame is
-    returned as it is and each branch recomputes it.
+    The rows are written once as a reliable checkpoint under the checkpoint
+    folder: durable, and the lineage before it is cut, so a lost executor
+    never recomputes the work behind it.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        spark.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
