@@ -274,6 +274,33 @@ def enriched_events(posts: DataFrame, geo: DataFrame, users: DataFrame) -> DataF
         utc_year("post_time").alias("post_year"))
 
 
+def posting_hour_profile(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Joined rows per country, ISO weekday (1 = Monday) and hour of the UTC
+    post time; rows without a post time are left out."""
+    g = geo.where(F.col("timestamp").isNotNull()).select(
+        "ind", "country",
+        ((F.dayofweek("timestamp") + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday"),
+        F.hour("timestamp").alias("hour"))
+    joined = weighted_join(weigh(posts.select("ind"), ["ind"]),
+                           weigh(g, ["ind", "country", "weekday", "hour"]))
+    return joined.groupBy("country", "weekday", "hour").agg(F.sum(WEIGHT).alias("posts"))
+
+
+def poster_category_affinity(posts: DataFrame) -> DataFrame:
+    """Per poster (non-NULL name): distinct non-NULL categories, the category
+    with most posts (ties to the smallest) and its share of the poster's
+    posts with a category."""
+    counts = posts.where(F.col("poster_name").isNotNull() & F.col("category").isNotNull()) \
+        .groupBy("poster_name", "category").agg(F.count(F.lit(1)).alias("posts"))
+    top = F.min(F.struct((-F.col("posts")).alias("n"), F.col("category").alias("c"),
+                         F.col("posts").alias("posts")))
+    return counts.groupBy("poster_name").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("posts").alias("_total"),
+        top.alias("_top")).select(
+        "poster_name", "categories", F.col("_top.c").alias("main_category"),
+        (F.col("_top.posts") / F.col("_total")).alias("main_share"))
+
+
 # Runners over a source folder of raw tables ---------------------------------
 
 def run_category_counts_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,3 +399,13 @@ def run_enriched_events(spark: SparkSession, source_dir: str) -> DataFrame:
     posts, geo, users = load_clean(spark, source_dir)
     target = f"{new_work_folder(spark, 'enriched-events')}/enriched_events"
     return store_table(enriched_events(posts, geo, users), target)
+
+
+def run_posting_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    posts, geo, _ = load_clean(spark, source_dir)
+    return posting_hour_profile(posts, geo)
+
+
+def run_poster_category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    posts, _, _ = load_clean(spark, source_dir)
+    return poster_category_affinity(posts)

@@ -23,7 +23,7 @@ from postpulse.operators.cleaning import clean_posts
 from postpulse.schemas import ID_COLUMNS
 from postpulse.session import new_work_folder
 from postpulse.sources.sinks import store_table
-from postpulse.sources.tables import read_raw
+from postpulse.sources.tables import read_raw, read_stream_capture
 
 ENTITY_ORDER = ["pin", "geo", "user"]
 
@@ -135,6 +135,25 @@ def quarantine_unparsed_posts(raw_posts: DataFrame, clean_path: str,
     return store_table(quarantined, quarantine_path)
 
 
+def producer_retry_summary(messages: DataFrame) -> DataFrame:
+    """Producer retries per stream: a payload sent under several sequence
+    numbers (exact copies of one message, equal in stream, shard and
+    sequence number, count once). Per stream: distinct payloads, payloads
+    sent more than once, retries (sends beyond the first), the most sends
+    of one payload and the longest time from a payload's first to last send."""
+    sends = messages.dropDuplicates(["stream_name", "shard_id", "sequence_number"])
+    per_payload = sends.groupBy("stream_name", "data").agg(
+        F.count(F.lit(1)).alias("_sends"),
+        (F.unix_micros(F.max("approximate_arrival_timestamp"))
+         - F.unix_micros(F.min("approximate_arrival_timestamp"))).alias("_span"))
+    return per_payload.groupBy("stream_name").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count(F.when(F.col("_sends") > 1, F.lit(1))).alias("retried_payloads"),
+        F.sum(F.col("_sends") - 1).cast("bigint").alias("retries"),
+        F.max("_sends").alias("max_sends"),
+        (F.max("_span") / F.lit(1_000_000.0)).alias("max_retry_seconds"))
+
+
 # Runners over a source folder of raw tables ---------------------------------
 
 def _raw(spark: SparkSession, source_dir: str):
@@ -157,3 +176,7 @@ def run_quarantine_unparsed_posts(spark: SparkSession, source_dir: str) -> DataF
     folder = new_work_folder(spark, "quarantine")
     return quarantine_unparsed_posts(read_raw(spark, source_dir, "pin"),
                                      f"{folder}/clean_posts", f"{folder}/quarantined_posts")
+
+
+def run_producer_retry_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return producer_retry_summary(read_stream_capture(spark, source_dir))

@@ -27,6 +27,8 @@ RUNNERS = {
     "poster_country_reach": analytics.run_poster_country_reach,
     "follower_growth_by_poster": analytics.run_follower_growth_by_poster,
     "enriched_events": analytics.run_enriched_events,
+    "posting_hour_profile": analytics.run_posting_hour_profile,
+    "poster_category_affinity": analytics.run_poster_category_affinity,
 }
 
 

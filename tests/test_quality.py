@@ -14,6 +14,7 @@ RUNNERS = {
     "orphan_events": quality.run_orphan_events,
     "validate_landed_records": quality.run_validate_landed_records,
     "quarantine_unparsed_posts": quality.run_quarantine_unparsed_posts,
+    "producer_retry_summary": quality.run_producer_retry_summary,
 }
 
 
