@@ -158,3 +158,29 @@ def test_salted_stream_joins_find_every_match_once(spark, odd, tmp_path, salts):
         out = spark.read.parquet(f"{folder}/out")
         expected = duck(odd).execute(reference_sql(name)).fetchall()
         assert_same_bag(out.collect(), expected)
+
+
+def test_quarantine_keeps_each_bad_message_once_across_restarts(spark, odd, tmp_path):
+    capture = read_stream_capture(spark, odd)
+    days = sorted(r[0] for r in capture.select(
+        F.to_date("approximate_arrival_timestamp")).distinct().collect())
+    folder = tmp_path / "capture"
+    half = len(days) // 2
+    _land_days(capture, folder, days[:half], 0)
+
+    def run():
+        stream = ingest.open_stream(spark, str(folder), options={"recursiveFileLookup": "true"})
+        stateful.quarantine_malformed(stream, str(tmp_path / "out"),
+                                      str(tmp_path / "ck")).awaitTermination()
+
+    run()
+    _land_days(capture, folder, days[half:], half)
+    run()
+    run()
+    bad = stateful.read_batches(spark, str(tmp_path / "out" / "quarantine")).drop("batch_id")
+    expected = duck(odd).execute(reference_sql("stream_quarantine_malformed")).fetchall()
+    assert_same_bag(bad.collect(), expected)
+    good_posts = stateful.read_batches(spark, str(tmp_path / "out" / "clean" / "pin"))
+    bad_posts = [r for r in expected if r[1].endswith("-pin")]
+    assert good_posts.count() + len(bad_posts) == \
+        capture.where(F.col("stream_name").endswith("-pin")).count()
