@@ -26,13 +26,34 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Settings for large clusters (hundreds of executors, tens of terabytes):
+#: start with many shuffle partitions and let adaptive execution coalesce
+#: them towards 256 MB each, read files in 256 MB splits, and split join
+#: partitions that are 5x the median and above 512 MB (hot event ids).
+#: Broadcast joins stay at the default 10 MB threshold, applied by adaptive
+#: execution on measured sizes only.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "postpulse", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with :data:`RECOMMENDED_CONF` plus ``conf`` applied."""
+                  conf: dict[str, str] | None = None, large_cluster: bool = False
+                  ) -> SparkSession:
+    """Return a session with :data:`RECOMMENDED_CONF` (and, with
+    ``large_cluster``, :data:`LARGE_CLUSTER_CONF`) plus ``conf`` applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(LARGE_CLUSTER_CONF if large_cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
