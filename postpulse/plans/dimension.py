@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from postpulse.plans.reports import load_clean
 from postpulse.session import new_work_folder
+from postpulse.sources.sinks import read_if_present
 
 
 def poster_observations(posts: DataFrame, geo: DataFrame) -> DataFrame:
@@ -33,11 +33,10 @@ def poster_observations(posts: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, target: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{target}/posters").agg(F.max("version")).first()
-    except AnalysisException:
+    posters = read_if_present(spark, f"{target}/posters")
+    if posters is None:
         return None
-    return row[0]
+    return posters.agg(F.max("version")).first()[0]
 
 
 def _latest(observations: DataFrame) -> DataFrame:

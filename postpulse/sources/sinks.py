@@ -7,6 +7,7 @@ instead of recomputing its lineage, and a lost executor cannot lose it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.utils import AnalysisException
 
 
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -21,3 +22,14 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_present(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was stored there
+    yet. Any other read error (a broken schema, say) is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from postpulse.functions.rules import parse_payload_id
 from postpulse.plans.reports import all_reports
 from postpulse.session import new_work_folder
+from postpulse.sources.sinks import read_if_present
 from postpulse.streaming.ingest import (
     ENTITY_ORDER,
     await_all,
@@ -57,9 +57,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The rows stored by :func:`write_batch`, optionally only earlier batches."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_present(spark, path)
+    if df is None:
         return None
     return df.where(F.col("batch_id") < before) if before is not None else df
 
