@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.rules import age_group, follower_tier, split_tags, utc_year
+from postpulse.functions.rules import follower_tier, split_tags, utc_year
 from postpulse.operators.quantiles import exact_lower_quantile, null_safe_join
 from postpulse.operators.ranking import best_per_group, top_k_per_group
 from postpulse.operators.weighted import WEIGHT, expand_weights, weigh, weighted_join
