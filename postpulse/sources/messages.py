@@ -40,12 +40,19 @@ def _record(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns])
 
 
-def encode_keyed_messages(df: DataFrame, entity: str, prefix: str) -> DataFrame:
-    """``{StreamName, Data, PartitionKey}`` messages, one per record."""
+def encode_keyed_messages(df: DataFrame, entity: str, prefix: str,
+                          key_column: str | None = None) -> DataFrame:
+    """``{StreamName, Data, PartitionKey}`` messages, one per record.
+
+    The partition key is the stream name's last part (all records of an
+    entity on one key) unless ``key_column`` names a column whose text value
+    becomes the key, spreading the records over the stream's shards.
+    """
     df = format_timestamps(df)
     name = stream_name(prefix, entity)
+    key = F.col(key_column).cast("string") if key_column else F.lit(partition_key(name))
     message = F.to_json(F.struct(F.lit(name).alias("StreamName"), _record(df).alias("Data"),
-                                 F.lit(partition_key(name)).alias("PartitionKey")),
+                                 key.alias("PartitionKey")),
                         _JSON_OPTIONS)
     return df.select(F.lit(entity).alias("entity"),
                      F.col(ID_COLUMNS[entity]).cast("bigint").alias("ind"),

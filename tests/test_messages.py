@@ -89,3 +89,12 @@ def test_spread_ranking_equals_window_ranking(spark, odd):
     spread = rank_in_group_spread(posts.repartition(13), ["category"], order)
     window = rank_in_group(posts, ["category"], order)
     assert_same_bag(spread.collect(), window.collect())
+
+
+def test_keyed_messages_can_spread_keys_by_id(spark, odd):
+    from postpulse.sources.messages import encode_keyed_messages
+    posts = read_raw(spark, odd, "pin")
+    msgs = encode_keyed_messages(posts, "pin", "abc", key_column="index")
+    keys = msgs.select(F.get_json_object("message", "$.PartitionKey").alias("k"),
+                       F.col("ind").cast("string").alias("ind"))
+    assert keys.where(F.col("k") != F.col("ind")).count() == 0
