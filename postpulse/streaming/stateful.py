@@ -22,6 +22,7 @@ from postpulse.functions.rules import parse_payload_id
 from postpulse.plans.reports import all_reports
 from postpulse.session import new_work_folder
 from postpulse.sources.sinks import read_if_present
+from postpulse.sources.tables import read_stream_capture
 from postpulse.streaming.ingest import (
     ENTITY_ORDER,
     await_all,
@@ -182,6 +183,60 @@ def latest_post_by_ind(stream: DataFrame) -> DataFrame:
         F.col("_l.arrival").alias("arrival"))
 
 
+#: Hash buckets of the upserted latest-post table.
+UPSERT_BUCKETS = 256
+
+
+def upsert_latest_posts(stream: DataFrame, target: str, checkpoint: str,
+                        buckets: int = UPSERT_BUCKETS,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep ``target`` holding the latest clean post per ind.
+
+    The streaming aggregation keeps the latest post of every ind as state
+    and, in update mode, hands each micro-batch only the ids whose latest
+    post changed. The table is split into ``buckets`` by a hash of ind and
+    stored in versions named by batch id; a micro-batch rewrites only the
+    buckets it touches, from their previous versions with the changed ids
+    replaced. A replayed batch reads the same previous versions and replaces
+    its own, so a restart from the checkpoint gives the same table.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn(
+            "bucket", F.pmod(F.xxhash64("ind"), F.lit(buckets)).cast("int")).persist()
+        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        if touched:
+            merged = changed
+            stored = read_if_present(spark, target)
+            if stored is not None:
+                older = stored.where(F.col("bucket").isin(touched)
+                                     & (F.col("batch_id") < batch_id))
+                newest = older.groupBy(F.col("bucket").alias("_b")).agg(
+                    F.max("batch_id").alias("_v"))
+                current = older.join(newest, (F.col("bucket") == F.col("_b"))
+                                     & (F.col("batch_id") == F.col("_v"))) \
+                    .drop("_b", "_v", "batch_id")
+                kept = current.join(changed.select("ind"), "ind", "left_anti")
+                merged = kept.unionByName(changed)
+            write_batch(merged, target, batch_id, ["bucket"])
+        changed.unpersist()
+
+    writer = latest_post_by_ind(stream).writeStream.outputMode("update") \
+        .foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_latest_posts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest version of every bucket of an upserted latest-post table."""
+    stored = read_if_present(spark, target)
+    if stored is None:
+        return None
+    newest = stored.groupBy(F.col("bucket").alias("_b")).agg(F.max("batch_id").alias("_v"))
+    return stored.join(newest, (F.col("bucket") == F.col("_b"))
+                       & (F.col("batch_id") == F.col("_v"))) \
+        .drop("_b", "_v", "batch_id", "bucket")
+
+
 # Stream joins ------------------------------------------------------------------
 
 def _timed(stream: DataFrame, entity: str, prefix: str, lateness: str,
@@ -337,9 +392,12 @@ def run_stream_approx_distinct_posters_hourly(spark: SparkSession,
 
 def run_stream_latest_post_by_ind(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "stream-latest")
-    start_complete(latest_post_by_ind(open_capture(spark, source_dir)),
-                   f"{folder}/latest", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/latest")
+    upsert_latest_posts(open_capture(spark, source_dir), f"{folder}/latest",
+                        f"{folder}/checkpoint").awaitTermination()
+    latest = read_latest_posts(spark, f"{folder}/latest")
+    if latest is None:
+        return latest_post_by_ind(read_stream_capture(spark, source_dir)).limit(0)
+    return latest
 
 
 def run_stream_match_post_geo(spark: SparkSession, source_dir: str) -> DataFrame:

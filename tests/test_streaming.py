@@ -128,8 +128,7 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job
 
     def run():
         if job == "latest":
-            stateful.start_complete(stateful.latest_post_by_ind(stream()), out, ck) \
-                .awaitTermination()
+            stateful.upsert_latest_posts(stream(), out, ck, buckets=8).awaitTermination()
         else:
             ingest.start_append(stateful.match_events(stream(), stream(), stream()), out, ck) \
                 .awaitTermination()
@@ -140,7 +139,8 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job
     run()
     name = "stream_latest_post_by_ind" if job == "latest" else "stream_match_events"
     expected = duck(odd).execute(reference_sql(name)).fetchall()
-    assert_same_bag(spark.read.parquet(out).collect(), expected)
+    got = stateful.read_latest_posts(spark, out) if job == "latest" else spark.read.parquet(out)
+    assert_same_bag(got.collect(), expected)
 
 
 @pytest.mark.parametrize("salts", [1, 4])
@@ -184,3 +184,18 @@ def test_quarantine_keeps_each_bad_message_once_across_restarts(spark, odd, tmp_
     bad_posts = [r for r in expected if r[1].endswith("-pin")]
     assert good_posts.count() + len(bad_posts) == \
         capture.where(F.col("stream_name").endswith("-pin")).count()
+
+
+def test_upsert_over_many_batches_matches_one_pass(spark, odd, tmp_path):
+    capture = read_stream_capture(spark, odd)
+    days = sorted(r[0] for r in capture.select(
+        F.to_date("approximate_arrival_timestamp")).distinct().collect())
+    folder = tmp_path / "capture"
+    # the days land in reverse, so later batches bring earlier arrivals
+    _land_days(capture, folder, list(reversed(days)), 0)
+    stream = ingest.open_stream(spark, str(folder), options={
+        "recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+    out = str(tmp_path / "out")
+    stateful.upsert_latest_posts(stream, out, str(tmp_path / "ck"), buckets=4).awaitTermination()
+    expected = duck(odd).execute(reference_sql("stream_latest_post_by_ind")).fetchall()
+    assert_same_bag(stateful.read_latest_posts(spark, out).collect(), expected)
