@@ -7,6 +7,8 @@ every partition folder with the declared raw schema, never an inferred one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,15 @@ def land_topic(df: DataFrame, root: str, prefix: str, entity: str,
 
 def land_topic_folders(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                        prefix: str, partitions: int = 1, mode: str = "overwrite") -> DataFrame:
-    """Land each entity's table (keys pin, geo, user) and report lines written."""
-    counts = [(entity, land_topic(df, root, prefix, entity, partitions, mode))
-              for entity, df in tables.items()]
+    """Land each entity's table (keys pin, geo, user) and report lines written.
+
+    The entities are written as concurrent Spark jobs, so a small topic does
+    not wait for a large one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {entity: pool.submit(land_topic, df, root, prefix, entity, partitions, mode)
+                   for entity, df in tables.items()}
+        counts = [(entity, future.result()) for entity, future in futures.items()]
     return spark.createDataFrame(counts, "entity string, records bigint")
 
 
