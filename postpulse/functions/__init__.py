@@ -18,6 +18,7 @@ from postpulse.functions.rules import (
     remove_text,
     sentinel_hit,
     split_tags,
+    utc_wall_clock,
     utc_year,
 )
 
@@ -39,5 +40,6 @@ __all__ = [
     "remove_text",
     "sentinel_hit",
     "split_tags",
+    "utc_wall_clock",
     "utc_year",
 ]

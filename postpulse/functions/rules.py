@@ -101,8 +101,16 @@ def pair_coordinates(latitude: Column | str, longitude: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Text in ``fmt`` to a timestamp; NULL, empty or impossible text gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    """Text in ``fmt``, read as UTC, to a timestamp; NULL, empty or impossible
+    text gives NULL. The result does not depend on the session time zone."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit("+0000")), F.lit(f"{fmt}Z"))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """A timestamp shifted so that the session time zone shows its UTC wall
+    clock; calendar fields taken from it (year, month, hour) are UTC fields
+    whatever the session time zone is. Unchanged in a UTC session."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone())
 
 
 def join_names(first: Column | str, last: Column | str) -> Column:
@@ -159,8 +167,8 @@ def parse_payload_id(text: Column | str, field: str) -> Column:
 
 
 def utc_year(ts: Column | str) -> Column:
-    """Calendar year of a timestamp in the session time zone (UTC)."""
-    return F.year(_col(ts))
+    """UTC calendar year of a timestamp."""
+    return F.year(utc_wall_clock(ts))
 
 
 def pair_coordinates_udf():

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.rules import follower_tier, split_tags, utc_year
+from postpulse.functions.rules import follower_tier, split_tags, utc_wall_clock, utc_year
 from postpulse.operators.quantiles import exact_lower_quantile, null_safe_join
 from postpulse.operators.ranking import best_per_group, top_k_per_group
 from postpulse.operators.weighted import WEIGHT, expand_weights, weigh, weighted_join
@@ -148,7 +148,8 @@ def geo_cell_counts(geo: DataFrame) -> DataFrame:
 def monthly_posts_trend(posts: DataFrame, geo: DataFrame) -> DataFrame:
     """Joined rows per (category, month) and the running total over months."""
     g = weigh(geo.where(F.col("timestamp").isNotNull())
-              .select("ind", F.trunc(F.to_date("timestamp"), "month").alias("month")),
+              .select("ind", F.trunc(F.to_date(utc_wall_clock("timestamp")), "month")
+                      .alias("month")),
               ["ind", "month"])
     p = weigh(posts.where(F.col("category").isNotNull()).select("ind", "category"),
               ["ind", "category"])
@@ -277,10 +278,11 @@ def enriched_events(posts: DataFrame, geo: DataFrame, users: DataFrame) -> DataF
 def posting_hour_profile(posts: DataFrame, geo: DataFrame) -> DataFrame:
     """Joined rows per country, ISO weekday (1 = Monday) and hour of the UTC
     post time; rows without a post time are left out."""
+    utc = utc_wall_clock("timestamp")
     g = geo.where(F.col("timestamp").isNotNull()).select(
         "ind", "country",
-        ((F.dayofweek("timestamp") + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday"),
-        F.hour("timestamp").alias("hour"))
+        ((F.dayofweek(utc) + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday"),
+        F.hour(utc).alias("hour"))
     joined = weighted_join(weigh(posts.select("ind"), ["ind"]),
                            weigh(g, ["ind", "country", "weekday", "hour"]))
     return joined.groupBy("country", "weekday", "hour").agg(F.sum(WEIGHT).alias("posts"))

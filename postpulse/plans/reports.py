@@ -63,11 +63,13 @@ def top_category_by_year(posts: DataFrame, geo: DataFrame,
                          years: tuple[int, int] = YEAR_RANGE) -> DataFrame:
     """Most posted category in each post year within ``years`` (inclusive)."""
     low, high = years
-    dated = (geo.where((F.col("timestamp") >= F.make_timestamp(F.lit(low), F.lit(1), F.lit(1),
-                                                                F.lit(0), F.lit(0), F.lit(0)))
-                       & (F.col("timestamp") < F.make_timestamp(F.lit(high + 1), F.lit(1),
-                                                                 F.lit(1), F.lit(0), F.lit(0),
-                                                                 F.lit(0))))
+
+    def new_year(year: int):
+        return F.make_timestamp(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
+                                F.lit("UTC"))
+
+    dated = (geo.where((F.col("timestamp") >= new_year(low))
+                       & (F.col("timestamp") < new_year(high + 1)))
              .select("ind", utc_year("timestamp").alias("post_year")))
     counts = category_counts(posts, dated, ["post_year"])
     return best_per_group(counts, ["post_year"], _TOP_CATEGORY, ["category", "category_count"])

@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+from postpulse.functions.rules import utc_wall_clock
 from postpulse.schemas import ID_COLUMNS, RAW_SCHEMAS
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def format_timestamps(df: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Render every timestamp column (zoned or not) as text without fractions."""
+    """Render every timestamp column as text without fractions: instants as
+    their UTC wall clock, timestamps without a zone as they are."""
     cols = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+        if isinstance(field.dataType, TimestampType):
+            cols.append(F.date_format(utc_wall_clock(field.name), fmt).alias(field.name))
+        elif isinstance(field.dataType, TimestampNTZType):
             cols.append(F.date_format(F.col(field.name), fmt).alias(field.name))
         else:
             cols.append(F.col(field.name))

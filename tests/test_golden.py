@@ -156,3 +156,25 @@ def test_repeated_keys_multiply(spark, fixture_tables):
                  "median_followers_by_join_year", "median_followers_by_join_year_age_group"]:
         assert sorted(map(tuple, base[name].collect()), key=repr) == \
             sorted(map(tuple, twice[name].collect()), key=repr)
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, odd):
+    from postpulse.plans import analytics
+    from postpulse.plans.reports import load_clean
+
+    def run():
+        posts, geo, users = load_clean(spark, odd)
+        frames = dict(reports.all_reports(posts, geo, users))
+        frames["monthly_posts_trend"] = analytics.monthly_posts_trend(posts, geo)
+        frames["posting_hour_profile"] = analytics.posting_hour_profile(posts, geo)
+        frames["clean_geo"] = geo.select("ind", "country", F.unix_micros("timestamp"))
+        return {name: sorted(map(repr, df.collect())) for name, df in frames.items()}
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name in in_utc:
+        assert in_utc[name] == elsewhere[name], name
