@@ -15,7 +15,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +31,7 @@ SPACE_MARK = "▁"
 #: Piece types of the model file.
 USER_DEFINED, BYTE = 4, 6
 #: Words whose pieces a worker remembers; only speed depends on it.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 #: Tokens after which a batch of encoded documents is sent on.
 TOKENS_PER_BATCH = 500_000
 
@@ -87,7 +86,6 @@ class SpanEncoder:
         model.ParseFromString(blob)
         if any(piece.type == USER_DEFINED for piece in model.pieces):
             raise ValueError("models with user-defined pieces are not supported")
-        self.decoder = sentencepiece.SentencePieceProcessor(model_proto=blob)
         self.rules = sentencepiece_model_pb2.NormalizerSpec()
         self.rules.CopyFrom(model.normalizer_spec)
         self.map = CharacterMap(model.normalizer_spec.precompiled_charsmap)
@@ -104,7 +102,7 @@ class SpanEncoder:
         plain.add_dummy_prefix = plain.remove_extra_whitespaces = False
         plain.escape_whitespaces = False
         self.cutter = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes, and its end, the
@@ -158,7 +156,7 @@ class SpanEncoder:
         is an empty one, which has no pieces.
         """
         normal, sources = self.normalise(text or "")
-        ids = np.fromiter(chain.from_iterable(map(self._pieces, self._words(normal))), np.int32)
+        ids = np.frombuffer(b"".join(map(self._pieces, self._words(normal))), np.int32)
         bounds = np.concatenate([[0], np.cumsum(self.piece_bytes[ids])])
         return ids, sources[bounds[:-1]], sources[bounds[1:]]
 
@@ -167,11 +165,12 @@ class SpanEncoder:
             return [normal] if normal else []
         return re.findall(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+", normal)
 
-    def _pieces(self, word: str) -> tuple[int, ...]:
+    def _pieces(self, word: str) -> bytes:
+        """The ids of a normalised word, packed."""
         if (ids := self.known.get(word)) is None:
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
-            ids = tuple(self.cutter.encode(word))
+            ids = np.array(self.cutter.encode(word), np.int32).tobytes()
             if len(word) < 100:
                 self.known[word] = ids
         return ids
@@ -183,6 +182,11 @@ def encoder_of(blob: bytes) -> SpanEncoder:
     return SpanEncoder(blob)
 
 
+@functools.lru_cache(maxsize=2)
+def decoder_of(blob: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=blob)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """Pieces of every text with their places in it.
@@ -218,14 +222,15 @@ def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id"
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids",
                into: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of its ids in column ``into``."""
+    """``encoded`` with the text of its ids in column ``into``; null ids give no text."""
     blob = Path(model_path).read_bytes()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = encoder_of(blob).decoder
+        decoder = decoder_of(blob)
         for batch in batches:
-            yield pa.array((decoder.decode(row.as_py() or []) for row in batch),
-                           pa.string(), size=len(batch))
+            values, bounds = batch.values.to_numpy(), batch.offsets.to_numpy()
+            yield pa.array((decoder.decode(values[start:end].tolist()) for start, end
+                            in zip(bounds, bounds[1:])), pa.string(), size=len(batch))
 
     return encoded.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))
 
