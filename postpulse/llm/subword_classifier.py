@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from postpulse.sources.tables import read_table
 
 #: Words whose sums a worker remembers; only speed depends on it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Stands for a word that repeats the one before; has a space, so no word equals it.
 REPEAT = b"same word again"
 
