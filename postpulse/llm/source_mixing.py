@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.session import materialize
@@ -44,6 +44,10 @@ def capped_targets(sizes: Sequence[float], weights: Sequence[float], total: floa
     return targets
 
 
+def mix_key(id_column: str, text: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 max_epochs: int = 2, id_column: str = "doc_id", text: str = "text",
                 source: str = "source", slice_bits: int = 12, seed: int = 42) -> DataFrame:
@@ -51,7 +55,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` (words wanted of the source),
-    ``copies`` (times the document is in the mix) and ``taken`` (words taken).
+    ``copies`` (times the document is in the mix), ``taken`` (words taken) and
+    ``key`` (the document's random key).
     Sources in code-point order, null last, have ``weights`` in turn; together
     they share ``share`` times all words. Documents are taken whole: the one
     that crosses the budget is taken if more than half of it fits.
@@ -62,7 +67,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     the driver.
     """
     spark = docs.sparkSession
-    key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))
+    key = mix_key(id_column, text, seed)
     sized = materialize(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -98,10 +103,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     copies = epochs + F.when(middle < rest, 1).otherwise(0)
     return placed.withColumn("copies", copies.cast("int")).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"))
+        (F.col("copies") * F.col("size")).alias("taken"), "key")
+
+
+def draw_mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text", seed: int = 42,
+             **plan) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it.
+
+    All columns stay. Equal rows are all taken as often as the first of them.
+    """
+    mix = mix_sources(docs, id_column=id_column, text=text, seed=seed, **plan)
+    times = mix.where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies")) \
+        .select(F.col("key").alias("_mix_key"), F.sequence(F.lit(1), "copies").alias("_mix_copies"))
+    return docs.withColumn("_mix_key", mix_key(id_column, text, seed)).join(times, "_mix_key") \
+        .select(*docs.columns, F.explode("_mix_copies").alias("_mix_copy")).drop("_mix_copy")
 
 
 def run_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that the default mix takes of every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs)
+    return mix_sources(docs).drop("key")
