@@ -42,7 +42,7 @@ class KatzPlan:
     about as much text each."""
 
     discounted: int = 5
-    block_bytes: int = 16 << 20
+    block_bytes: int = 12 << 20
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -291,8 +291,13 @@ def store_pairs(pairs: DataFrame, single: Frequencies, plan: KatzPlan, buckets:
         .write.partitionBy("bucket").parquet(folder)
 
 
-def score_pairs(stored: DataFrame, single: Frequencies, plan: KatzPlan) -> DataFrame:
-    """Sums for each document from every bucket of the stored pairs."""
+#: What is summed for each document, and steps in which logarithms are packed.
+SUMS = ("n_tokens", "n_known", "base_score", "score")
+LOG_STEP = 2.0 ** -30
+
+
+def score_pairs(stored: DataFrame, single: Frequencies, plan: KatzPlan, buckets: int) -> DataFrame:
+    """The sums of each document (``mark``) over all buckets of the stored pairs."""
     # One number for each count, and a few for each of the spread words, which
     # are fewer than two for each bucket.
     few, spread = np.zeros(plan.discounted + 2, np.int64), {}
@@ -311,15 +316,30 @@ def score_pairs(stored: DataFrame, single: Frequencies, plan: KatzPlan) -> DataF
                 of_pair = np.repeat(np.arange(len(first)), held_by)
                 documents, place = np.unique(marks, return_inverse=True)
                 known = second_count[of_pair]
+                sums = np.stack([
+                    np.bincount(place), np.bincount(place, known > 0),
+                    np.bincount(place, single.base(known)) / LOG_STEP,
+                    np.bincount(place, logs[of_pair]) / LOG_STEP])
+                part = scatter(documents >> 1) % buckets
+                order = np.argsort(part, kind="stable")
+                found, starts = np.unique(part[order], return_index=True)
                 yield pa.RecordBatch.from_pydict({
-                    "mark": documents,
-                    "n_tokens": np.bincount(place),
-                    "n_known": np.bincount(place, known > 0).astype(np.int64),
-                    "base_score": np.bincount(place, single.base(known)),
-                    "score": np.bincount(place, logs[of_pair])})
+                    "part": pa.array(found, pa.int32()),
+                    "mark": [pack(m) for m in np.split(documents[order], starts[1:])],
+                    "sums": [pack(np.rint(x).ravel()) for x in
+                             np.split(sums[:, order], starts[1:], axis=1)]})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        documents, place = np.unique(np.concatenate(unpack_all(group["mark"])), return_inverse=True)
+        sums = np.concatenate([x.reshape(len(SUMS), -1) for x in unpack_all(group["sums"])], axis=1)
+        tokens, known, base, own = (np.bincount(place, row) for row in sums)
+        return pa.table({"mark": documents, "n_tokens": tokens.astype(np.int64),
+                         "n_known": known.astype(np.int64),
+                         "base_score": base * LOG_STEP, "score": own * LOG_STEP})
 
     return stored.select("first", "first_count", "second_count", "pair_count", "held_by", "marks") \
-        .mapInArrow(score, "mark long, n_tokens long, n_known long, base_score double, score double")
+        .mapInArrow(score, "part int, mark binary, sums binary").groupBy("part").applyInArrow(
+            add_up, "mark long, n_tokens long, n_known long, base_score double, score double")
 
 
 def pair_scores(first: np.ndarray, first_count: np.ndarray, second_count: np.ndarray,
@@ -376,7 +396,7 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     folder = new_work_folder(spark, "katz-pairs")
     store_pairs(pair_blocks(marked, words.where("block >= 0"), plan, buckets, single.tokens),
                 single, plan, buckets, folder)
-    sums = score_pairs(spark.read.parquet(folder), single, plan)
+    sums = score_pairs(spark.read.parquet(folder), single, plan, buckets)
     return sums.groupBy(F.shiftright("mark", 1).alias("doc_id")).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(single.tokens).cast("long").alias("train_tokens"),
