@@ -7,11 +7,11 @@ share these windows in the same order. Texts that agree in a sketch are
 candidates. A banded alignment then counts the windows that both have in
 order; the pair is linked if these are enough of all their windows.
 
-Exact copies are grouped first and take part once. Inside a group of
-candidates, all are compared with its first and its last text; only where
-that leaves the group in unconnected parts are texts of different parts
-compared with each other. So groups of any size need few comparisons, and no
-candidate pair that could join two classes is left out.
+Exact copies are grouped first and take part once. A group of texts that agree
+in a sketch isn't compared pair by pair, since it may hold a large part of the
+corpus: each of its texts is compared with a few hubs, which differ from one
+sketch to the next. A class needs only a chain of links, and a text meets up to
+a hundred others, so the work grows with the number of texts.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ from postpulse.sources.tables import read_table
 @dataclass(frozen=True)
 class SketchPlan:
     """Two texts of similarity s agree in one sketch with probability of about
-    s ** minima; of ``sketches``, candidates share at least one."""
+    s ** minima; of ``sketches``, candidates share at least one. In each group of
+    candidates, twice ``hub_orders`` texts are compared with all others."""
 
     window: int = 5
     minima: int = 6
     sketches: int = 32
+    hub_orders: int = 2
     similarity: float = 0.8
     seed: int = 42
 
@@ -99,7 +101,7 @@ def aligned_windows(a: list, b: list, window: int, most_edits: int) -> int:
             x, shared = max(down, (right[0] + 1, right[1]))
             start = x
             y = x - diagonal
-            if x > len(a) or y > len(b):
+            if min(x, y) < 0 or x > len(a) or y > len(b):
                 reach[diagonal] = (-2, 0)
                 continue
             while x < len(a) and y < len(b) and a[x] == b[y]:
@@ -112,6 +114,10 @@ def aligned_windows(a: list, b: list, window: int, most_edits: int) -> int:
     return 0
 
 
+def windows(words: list, size: int) -> zip:
+    return zip(*(words[i:] for i in range(size)))
+
+
 def similar(a: str, b: str, plan: SketchPlan) -> bool:
     """Whether the aligned windows are enough of all windows of both texts."""
     words_a, words_b = a.encode().split(), b.encode().split()
@@ -120,6 +126,10 @@ def similar(a: str, b: str, plan: SketchPlan) -> bool:
     most_edits = int(total - 2 * needed)
     if abs(len(words_a) - len(words_b)) > most_edits:
         return False
+    # No alignment can match more windows than both texts have at all.
+    of_b = set(windows(words_b, plan.window))
+    if sum(map(of_b.__contains__, windows(words_a, plan.window))) < needed:
+        return False
     return aligned_windows(words_a, words_b, plan.window, most_edits) >= needed
 
 
@@ -165,34 +175,19 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
     # One row for each text and sketch; the hash keeps positions apart.
     entries = distinct.select("id", F.posexplode("sketches").alias("position", "value")) \
         .select("id", F.xxhash64("position", "value").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(
-        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = materialize(entries.join(shared, "bucket").distinct())
-    involved = members.select("id").distinct()
+    orders = [F.xxhash64(F.lit(order), "id") for order in range(plan.hub_orders)]
+    hubs = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.array(
+        *(pick("id", order) for order in orders for pick in (F.min_by, F.max_by))).alias("hubs")) \
+        .where("texts > 1")
+    pairs = materialize(
+        entries.join(hubs, "bucket").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+        .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct())
+    involved = pairs.select("src").union(pairs.select("dst")).distinct().toDF("id")
     texts = materialize(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
                         .where(F.col("text").isNotNull()).join(involved, "id", "left_semi"))
-
-    first_pairs = members.select(F.col("low").alias("src"), F.col("id").alias("dst")) \
-        .union(members.select("id", "high")).where("src < dst").distinct()
-    links = materialize(verified(first_pairs, texts, plan))
-    parts = connected_components(involved, links)
-
-    # Groups left in several parts: compare texts of different parts, if they
-    # agree in a second sketch.
-    placed = members.select("id", "bucket").join(parts, "id")
-    split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-        .where("a < b").select("bucket")
-    open_ = materialize(placed.join(split, "bucket"))
-    pairs = open_.toDF("bucket", "src", "src_part").join(
-        open_.toDF("bucket", "dst", "dst_part"), "bucket").where("src_part < dst_part")
-    rest = pairs.groupBy("src", "dst").count().where("count > 1").select("src", "dst") \
-        .join(first_pairs.select(F.col("src").alias("a"), F.col("dst").alias("b")),
-              (F.least("src", "dst") == F.col("a")) & (F.greatest("src", "dst") == F.col("b")),
-              "left_anti")
-    more = materialize(verified(rest, texts, plan))
+    links = materialize(verified(pairs, texts, plan))
     classes = connected_components(
-        copies.select("id"),
-        links.union(more).union(copies.where("id != first").select("first", "id")))
+        copies.select("id"), links.union(copies.where("id != first").select("first", "id")))
 
     return docs.select(F.col(id_column).alias("doc_id")).join(
         classes.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
