@@ -1,45 +1 @@
-"""Column -> Column rules used by cleaning and reports."""
-
-from postpulse.functions.rules import (
-    AGE_GROUPS,
-    FOLLOWER_TIERS,
-    POST_SENTINELS,
-    SAVE_LOCATION_PREFIX,
-    TIMESTAMP_FORMAT,
-    age_group,
-    follower_tier,
-    join_names,
-    null_if_like,
-    pair_coordinates,
-    parse_follower_count,
-    parse_payload_id,
-    parse_timestamp,
-    parse_whole_number,
-    remove_text,
-    sentinel_hit,
-    split_tags,
-    utc_wall_clock,
-    utc_year,
-)
-
-__all__ = [
-    "AGE_GROUPS",
-    "FOLLOWER_TIERS",
-    "POST_SENTINELS",
-    "SAVE_LOCATION_PREFIX",
-    "TIMESTAMP_FORMAT",
-    "age_group",
-    "follower_tier",
-    "join_names",
-    "null_if_like",
-    "pair_coordinates",
-    "parse_follower_count",
-    "parse_payload_id",
-    "parse_timestamp",
-    "parse_whole_number",
-    "remove_text",
-    "sentinel_hit",
-    "split_tags",
-    "utc_wall_clock",
-    "utc_year",
-]
+"""Column rules shared by batch jobs and streams."""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 #: Sentinel values that mean "missing" in raw posts: column -> SQL LIKE
 #: pattern matched case-sensitively against the whole value ('%' is the only
@@ -45,7 +44,7 @@ FOLLOWER_TIERS = [
     ("1m_plus", 1_000_000, None),
 ]
 
-_FOLLOWER_PATTERN = r"^([0-9]+)(\.([0-9]+))?([kM]?)$"
+_FOLLOWER_PATTERN = r"^([0-9]+)(\.([0-9]+))?([kM]?)\z"
 _INT_MAX = 2_147_483_647
 
 
@@ -159,13 +158,6 @@ def split_tags(tag_list: Column | str) -> Column:
     return F.filter(cleaned, lambda t: t != "")
 
 
-def parse_payload_id(text: Column | str, field: str) -> Column:
-    """The integer ``field`` of a JSON payload; NULL when the payload is not a
-    JSON object or the field is missing, NULL, or not a JSON integer."""
-    schema = StructType([StructField(field, LongType())])
-    return F.from_json(_col(text), schema)[field]
-
-
 def utc_year(ts: Column | str) -> Column:
     """UTC calendar year of a timestamp."""
     return F.year(utc_wall_clock(ts))

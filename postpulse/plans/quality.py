@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from postpulse.functions.rules import (
     POST_SENTINELS,
@@ -22,6 +23,7 @@ from postpulse.functions.rules import (
 from postpulse.operators.cleaning import clean_posts
 from postpulse.schemas import ID_COLUMNS
 from postpulse.session import new_work_folder
+from postpulse.sources.messages import json_field, json_object, payload_text
 from postpulse.sources.sinks import store_table
 from postpulse.sources.tables import read_raw, read_stream_capture
 
@@ -127,12 +129,12 @@ def quarantine_reason(raw_posts: DataFrame) -> DataFrame:
 def quarantine_unparsed_posts(raw_posts: DataFrame, clean_path: str,
                               quarantine_path: str) -> DataFrame:
     """Write accepted posts, cleaned, to ``clean_path`` and quarantined raw
-    rows with their reason to ``quarantine_path``; return the quarantine."""
+    rows, whole, with their reason to ``quarantine_path``; return the ids, follower
+    texts and reasons of the quarantine."""
     flagged = quarantine_reason(raw_posts)
     store_table(clean_posts(flagged.where(F.col("reason").isNull()).drop("reason")), clean_path)
-    quarantined = flagged.where(F.col("reason").isNotNull()).select(
-        F.col("index").alias("ind"), "unique_id", "follower_count", "reason")
-    return store_table(quarantined, quarantine_path)
+    quarantined = store_table(flagged.where(F.col("reason").isNotNull()), quarantine_path)
+    return quarantined.select(F.col("index").alias("ind"), "unique_id", "follower_count", "reason")
 
 
 def producer_retry_summary(messages: DataFrame) -> DataFrame:
@@ -154,6 +156,32 @@ def producer_retry_summary(messages: DataFrame) -> DataFrame:
         (F.max("_span") / F.lit(1_000_000.0)).alias("max_retry_seconds"))
 
 
+def cross_stream_completeness(messages: DataFrame) -> DataFrame:
+    """Per UTC hour: events whose post, location and user messages all arrived,
+    and those that lack one part or two.
+
+    An event counts in the hour of its earliest message, whenever the others
+    arrive. Messages that can't be decoded or lack an id count as not arrived.
+    """
+    parts = {"post": "pin", "location": "geo", "user": "user"}
+    record = json_object(payload_text("data"))
+    ids = [F.when(F.col("stream_name").endswith(f"-{entity}"),
+                  json_field(record, StructField(ID_COLUMNS[entity], LongType())))
+           for entity in parts.values()]
+    events = messages.select(F.coalesce(*ids).alias("ind"), "stream_name",
+                             "approximate_arrival_timestamp") \
+        .where(F.col("ind").isNotNull()).groupBy("ind").agg(
+            F.min("approximate_arrival_timestamp").alias("first"),
+            *(F.max(F.col("stream_name").endswith(f"-{entity}").cast("int")).alias(part)
+              for part, entity in parts.items()))
+    arrived = F.col("post") + F.col("location") + F.col("user")
+    return events.groupBy(F.window("first", "1 hour").start.alias("hour_start")).agg(
+        F.count("*").alias("events"), F.count_if(arrived == 3).alias("complete"),
+        *(F.count_if((arrived == 2) & (F.col(part) == 0)).alias(f"missing_{part}")
+          for part in parts),
+        F.count_if(arrived == 1).alias("missing_two"))
+
+
 # Runners over a source folder of raw tables ---------------------------------
 
 def _raw(spark: SparkSession, source_dir: str):
@@ -180,3 +208,7 @@ def run_quarantine_unparsed_posts(spark: SparkSession, source_dir: str) -> DataF
 
 def run_producer_retry_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return producer_retry_summary(read_stream_capture(spark, source_dir))
+
+
+def run_cross_stream_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cross_stream_completeness(read_stream_capture(spark, source_dir))

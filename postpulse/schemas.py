@@ -97,4 +97,3 @@ ENTITIES = {
 
 RAW_SCHEMAS = {entity: spec[1] for entity, spec in ENTITIES.items()}
 ID_COLUMNS = {entity: spec[2] for entity, spec in ENTITIES.items()}
-TABLE_NAMES = {entity: spec[0] for entity, spec in ENTITIES.items()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from postpulse.functions.rules import utc_wall_clock
 from postpulse.schemas import ID_COLUMNS, RAW_SCHEMAS
@@ -79,11 +79,34 @@ def payload_text(data: Column | str) -> Column:
 
 
 def parse_payload(text: Column, schema: StructType) -> Column:
-    """Parse JSON text against ``schema``: text that is not a JSON object
+    """Parse JSON text against ``schema``: text that is not one JSON object
     gives a struct of NULLs; a field of the wrong JSON type is NULL."""
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    record = json_object(text)
+    return F.struct(*[json_field(record, field).alias(field.name) for field in schema.fields])
+
+
+def json_object(text: Column) -> Column:
+    """The JSON object that is all of ``text``, as a variant; NULL for anything else.
+
+    A parser stops after the first value and ignores what follows. Inside
+    brackets, and inside braces, text after the object is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit("}")))
+    record = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(named.isNotNull() & F.schema_of_variant(record).startswith("OBJECT"), record)
+
+
+#: Names of the JSON types that a column type accepts.
+_JSON_TYPES = {"string": "STRING", "double": "DOUBLE|FLOAT|BIGINT|DECIMAL.*"}
+
+
+def json_field(record: Column, field: StructField) -> Column:
+    """One field of a variant object, NULL unless it has the JSON type of the column."""
+    value = F.try_variant_get(record, f"$.{field.name}", "variant")
+    kind = _JSON_TYPES.get(field.dataType.simpleString(), "BIGINT")
+    return F.when(F.schema_of_variant(value).rlike(f"^({kind})$"),
+                  F.try_variant_get(value, "$", field.dataType.simpleString()))
 
 
 def decode_payloads(messages: DataFrame, entity: str, keep: list[str] | None = None) -> DataFrame:

@@ -27,18 +27,6 @@ def read_raw(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(source_dir, table))
 
 
-def read_raw_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_raw(spark, source_dir, "pin")
-
-
-def read_raw_geo(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_raw(spark, source_dir, "geo")
-
-
-def read_raw_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_raw(spark, source_dir, "user")
-
-
 def read_stream_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The captured stream messages as a batch table."""
     return spark.read.schema(STREAM_MESSAGES).parquet(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import ENTITIES, ID_COLUMNS, RAW_SCHEMAS
+from postpulse.sources.messages import parse_payload
 
 
 def topic_folder(root: str, prefix: str, entity: str) -> str:
@@ -68,11 +69,10 @@ def load_topic(spark: SparkSession, root: str, prefix: str, entity: str) -> Data
     A field of the wrong JSON type reads as NULL and the record stays; a line
     that is not a JSON object reads as a row of NULLs.
     """
-    schema = RAW_SCHEMAS[entity]
-    df = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-          .option("recursiveFileLookup", "true")
-          .json(topic_folder(root, prefix, entity)))
-    return df.select(*schema.fieldNames())
+    lines = spark.read.option("recursiveFileLookup", "true").text(
+        topic_folder(root, prefix, entity))
+    return lines.select(parse_payload(F.col("value"), RAW_SCHEMAS[entity]).alias("record")) \
+        .select("record.*")
 
 
 def load_topics(spark: SparkSession, root: str, prefix: str,

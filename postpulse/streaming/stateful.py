@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField
 
-from postpulse.functions.rules import parse_payload_id
 from postpulse.plans.reports import all_reports
 from postpulse.session import new_work_folder
+from postpulse.sources.messages import json_field, json_object
 from postpulse.sources.sinks import read_if_present
 from postpulse.sources.tables import read_stream_capture
 from postpulse.streaming.ingest import (
@@ -102,11 +103,11 @@ def classify_messages(stream: DataFrame) -> DataFrame:
     """Add ``reason``: 'not_json' when the payload is not a JSON object,
     'bad_id' when its id (index for pin, ind otherwise) is missing, NULL or
     not a JSON integer, else NULL."""
-    text = F.col("data").cast("string")
-    id_value = F.when(F.col("stream_name").endswith("-pin"), parse_payload_id(text, "index")) \
-        .otherwise(parse_payload_id(text, "ind"))
-    reason = F.when(F.json_object_keys(text).isNull(), F.lit("not_json")) \
-        .when(id_value.isNull(), F.lit("bad_id"))
+    record = json_object(F.col("data").cast("string"))
+    id_value = F.when(F.col("stream_name").endswith("-pin"),
+                      json_field(record, StructField("index", LongType()))) \
+        .otherwise(json_field(record, StructField("ind", LongType())))
+    reason = F.when(record.isNull(), F.lit("not_json")).when(id_value.isNull(), F.lit("bad_id"))
     return stream.withColumn("reason", reason)
 
 

@@ -10,6 +10,7 @@ from postpulse.sources.tables import read_raw
 from tests.compare import assert_matches_reference
 
 RUNNERS = {
+    "cross_stream_completeness": quality.run_cross_stream_completeness,
     "duplicate_draw_summary": quality.run_duplicate_draw_summary,
     "orphan_events": quality.run_orphan_events,
     "validate_landed_records": quality.run_validate_landed_records,
