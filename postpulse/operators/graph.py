@@ -23,13 +23,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
+def connected_components(vertices: DataFrame, edges: DataFrame,
                          checkpoint: bool = True) -> DataFrame:
     """Label every vertex (column ``id``) with the smallest vertex id of its
     component. ``edges`` has ``src`` and ``dst`` columns of vertex ids."""
     links = undirected(edges).persist()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:  # labels only fall, so this ends
         offered = links.join(labels.withColumnRenamed("id", "dst"), "dst") \
             .groupBy("src").agg(F.min("label").alias("offer"))
         stepped = labels.join(offered.withColumnRenamed("src", "id"), "id", "left") \
@@ -41,9 +42,5 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = jumped.join(labels.withColumnRenamed("label", "before"), "id") \
             .where(F.col("label") != F.col("before")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     links.unpersist()
     return labels.select("id", F.col("label").alias("component"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.rules import (
+    AGE_GROUPS,
     POST_SENTINELS,
     SAVE_LOCATION_PREFIX,
     age_group,
@@ -101,18 +102,15 @@ def run_scan_jdbc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sql_over_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Posts joined with users, named as a view and given age groups in SQL."""
+    """Posts joined with users as a view that SQL looks up in a table of age ranges."""
     posts, _, users = load_clean(spark, source_dir)
-    view = f"posts_users_{uuid.uuid4().hex[:8]}"
-    posts.join(users, "ind").createOrReplaceTempView(view)
-    return spark.sql(f"""
-        SELECT CASE
-                 WHEN age BETWEEN 18 AND 24 THEN '18-24'
-                 WHEN age BETWEEN 25 AND 35 THEN '25-35'
-                 WHEN age BETWEEN 36 AND 50 THEN '36-50'
-                 WHEN age > 50 THEN '50+'
-               END AS age_group, *
-        FROM {view}""")
+    ranges = spark.createDataFrame(AGE_GROUPS, "age_group string, lowest int, highest int")
+    return spark.sql("""
+        SELECT ranges.age_group, people.*
+        FROM {people} AS people LEFT JOIN {ranges} AS ranges
+          ON people.age >= ranges.lowest
+         AND people.age <= coalesce(ranges.highest, people.age)
+        """, people=posts.join(users, "ind"), ranges=ranges)
 
 
 # Projections, filters and predicates ------------------------------------------

@@ -25,11 +25,11 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_if_present(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was stored there
-    yet. Any other read error (a broken schema, say) is raised."""
+    """The Parquet table at ``path``, or None when no rows were stored there
+    yet: no folder, or one without files. Any other read error (a broken schema, say) is raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise

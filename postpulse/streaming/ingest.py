@@ -21,11 +21,12 @@ from postpulse.operators.cleaning import CLEANERS
 from postpulse.schemas import STREAM_MESSAGES
 from postpulse.session import new_work_folder
 from postpulse.sources.messages import decode_payloads
+from postpulse.sources.tables import read_stream_capture
 
 ENTITY_ORDER = ["pin", "geo", "user"]
 
-#: Message metadata kept next to decoded records by the stateful jobs.
-METADATA = ["sequence_number", "stream_name", "shard_id", "approximate_arrival_timestamp"]
+#: File streams read files of any age; by default Spark may skip those over a week old.
+ANY_AGE = "36500d"
 
 
 def open_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -43,11 +44,17 @@ def open_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def open_capture(spark: SparkSession, source_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``stream_messages`` capture of a source folder, as a stream."""
-    options = {"pathGlobFilter": "stream_messages.parquet"}
+    """The ``stream_messages`` capture of a source folder, as a stream.
+
+    The table may be one file or a folder of part files; a missing table raises.
+    """
+    read_stream_capture(spark, source_dir)  # a file stream would wait for a missing path
+    options = {"maxFileAge": ANY_AGE}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return open_stream(spark, source_dir, "parquet", options)
+    # As a pattern, the path matches a file as well as a folder.
+    return open_stream(spark, f"{source_dir.rstrip('/')}/{{stream_messages.parquet}}", "parquet",
+                       options)
 
 
 def entity_messages(stream: DataFrame, entity: str) -> DataFrame:
