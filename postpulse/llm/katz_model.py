@@ -253,6 +253,11 @@ def backoff_sums(place: np.ndarray, size: int, counts: np.ndarray, second_counts
     return np.stack(rows, 1).astype(float)
 
 
+STORED_PAIRS = ("bucket int, first binary, first_count binary, second binary, second_count binary, "
+                "pair_count binary, held_by binary, marks binary, of_count array<long>, "
+                "spread array<long>, spread_sums array<double>")
+
+
 def store_pairs(pairs: DataFrame, single: Frequencies, plan: KatzPlan, buckets: int,
                 folder: str) -> None:
     """Count pairs over all blocks and store them, one row for each bucket.
@@ -285,9 +290,7 @@ def store_pairs(pairs: DataFrame, single: Frequencies, plan: KatzPlan, buckets:
             "spread_sums": pa.array([sums.ravel()], pa.list_(pa.float64()))})
 
     pairs.groupBy("bucket").applyInArrow(
-        count, "bucket int, first binary, first_count binary, second binary, second_count binary, "
-               "pair_count binary, held_by binary, marks binary, of_count array<long>, "
-               "spread array<long>, spread_sums array<double>") \
+        count, STORED_PAIRS) \
         .write.partitionBy("bucket").parquet(folder)
 
 
@@ -396,7 +399,7 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     folder = new_work_folder(spark, "katz-pairs")
     store_pairs(pair_blocks(marked, words.where("block >= 0"), plan, buckets, single.tokens),
                 single, plan, buckets, folder)
-    sums = score_pairs(spark.read.parquet(folder), single, plan, buckets)
+    sums = score_pairs(spark.read.schema(STORED_PAIRS).parquet(folder), single, plan, buckets)
     return sums.groupBy(F.shiftright("mark", 1).alias("doc_id")).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(single.tokens).cast("long").alias("train_tokens"),

@@ -53,7 +53,7 @@ class NoveltyRule:
 
     reach: int = 60
     context: int = 400
-    min_novelty: float = 0.7
+    min_novelty: float = 0.9
 
 
 def novelty(candidate: str, context: str, identifiers: str = IDENTIFIERS) -> float:
