@@ -7,17 +7,19 @@ Two write patterns make every job exactly-once under restarts:
   micro-batch id with dynamic partition overwrite: a batch replayed after a
   failure replaces its own partition instead of appending a second copy.
 
-Joins of two or three streams bound their state with event-time watermarks
-on the arrival time; ``lateness`` is how late a message may arrive and still
-be matched, and it must cover the stream's worst delivery delay.
+Messages of two or three entities are matched through tables of what arrived
+so far rather than through join state, so a message is matched however late it
+is delivered.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postpulse.plans.reports import all_reports
 from postpulse.session import new_work_folder
@@ -30,7 +32,6 @@ from postpulse.streaming.ingest import (
     clean_entity,
     ingest_all,
     open_capture,
-    start_append,
     table_row_counts,
 )
 
@@ -38,9 +39,6 @@ MESSAGE_KEY = ["stream_name", "shard_id", "sequence_number"]
 MESSAGE_COLUMNS = ["sequence_number", "stream_name", "partition_key", "shard_id",
                    "approximate_arrival_timestamp", "data"]
 
-#: Default bound on how late a message may arrive for the stream joins.
-DEFAULT_LATENESS = "1 day"
-
 #: Largest arrival-time difference between messages of one event.
 MATCH_WINDOW_MINUTES = 10
 
@@ -240,82 +238,112 @@ def read_latest_posts(spark: SparkSession, target: str) -> DataFrame | None:
 
 # Stream joins ------------------------------------------------------------------
 
-def _timed(stream: DataFrame, entity: str, prefix: str, lateness: str,
-           columns: list) -> DataFrame:
-    cleaned = clean_entity(stream, entity, ["sequence_number", "shard_id",
-                                            "approximate_arrival_timestamp"])
-    return cleaned.where(F.col("ind").isNotNull()).select(
-        F.col("ind").alias(f"{prefix}_ind"),
-        F.col("sequence_number").alias(f"{prefix}_sequence"),
-        F.col("shard_id").alias(f"{prefix}_shard"),
-        F.col("approximate_arrival_timestamp").alias(f"{prefix}_time"),
-        *columns).withWatermark(f"{prefix}_time", lateness)
-
-
-def _salted(df: DataFrame, prefix: str, salts: int) -> DataFrame:
-    """One salt per row, fixed by the message's shard and sequence number."""
-    return df.withColumn(f"{prefix}_salt", F.pmod(
-        F.xxhash64(f"{prefix}_shard", f"{prefix}_sequence"), F.lit(salts)).cast("int"))
-
-
-def _replicated(df: DataFrame, prefix: str, salts: int) -> DataFrame:
-    """Every row once per salt, so it meets each salted row of the other side."""
-    return df.withColumn(f"{prefix}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-
-def _within(a: str, b: str, minutes: int) -> Column:
-    return F.col(b).between(F.col(a) - F.expr(f"INTERVAL {minutes} MINUTES"),
-                            F.col(a) + F.expr(f"INTERVAL {minutes} MINUTES"))
+#: What a match carries of each entity's clean record, besides the shared id.
+MATCH_COLUMNS = {
+    "pin": {"category": "string", "follower_count": "int"},
+    "geo": {"country": "string", "post_time": "timestamp"},
+    "user": {"user_name": "string", "age": "int"},
+}
+
+PAIR = ["pin", "geo"]
+TRIPLE = ["pin", "geo", "user"]
+
+
+def match_columns(entities: list[str]) -> dict[str, str]:
+    """Names and types of the columns of a match, in order."""
+    columns = {"ind": "bigint"} | {f"{entity}_sequence": "bigint" for entity in entities}
+    for entity in entities:
+        columns |= MATCH_COLUMNS[entity]
+    return columns
+
+
+def _hour_of(slot: str, minutes: int) -> Column:
+    return F.floor(F.col(slot) * minutes / 60).alias("hour")
+
+
+def _arrivals(batch: DataFrame, entity: str, minutes: int) -> DataFrame:
+    """Clean records that can match, with the slot of ``minutes`` in which they
+    arrived and that slot's hour."""
+    time = "approximate_arrival_timestamp"
+    return clean_entity(batch, entity, ["sequence_number", time]) \
+        .where(F.col("ind").isNotNull() & F.col(time).isNotNull()) \
+        .withColumnsRenamed({"timestamp": "post_time", "sequence_number": f"{entity}_sequence"}) \
+        .select("ind", f"{entity}_sequence", *MATCH_COLUMNS[entity],
+                F.col(time).alias(f"{entity}_time"),
+                F.floor(F.unix_seconds(time) / (60 * minutes)).alias("slot")) \
+        .select("*", _hour_of("slot", minutes))
+
+
+def _neighbours(slot: str = "slot") -> Column:
+    return F.explode(F.sequence(F.col(slot) - 1, F.col(slot) + 1))
+
+
+def _combine(arrived: dict[str, DataFrame], minutes: int) -> DataFrame:
+    """One row per combination of messages of one ind that arrived pairwise
+    within ``minutes``. The first entity's rows keep their slot and the others
+    also take both neighbouring ones, so every combination meets exactly once
+    and the rows of a hot ind are spread by time."""
+    first, *others = arrived
+    matched = arrived[first]
+    met = [first]
+    for entity in others:
+        matched = matched.join(arrived[entity].withColumn("slot", _neighbours()), ["ind", "slot"])
+        for earlier in met:
+            apart = F.unix_micros(f"{earlier}_time") - F.unix_micros(f"{entity}_time")
+            matched = matched.where(F.abs(apart) <= minutes * 60_000_000)
+        met.append(entity)
+    return matched
+
+
+def new_matches(batch: DataFrame, batch_id: int, root: str, entities: list[str],
+                minutes: int = MATCH_WINDOW_MINUTES) -> DataFrame:
+    """Matches that the messages of this micro-batch complete.
+
+    The messages are stored under ``<root>/arrived`` by hour of arrival. They
+    then meet all messages stored so far that arrived at about the same time,
+    so a message matches however late it is delivered, and no state is kept.
+    A match belongs to the batch that delivers its last message, which makes
+    every match appear once, also when a batch is repeated after a failure.
+    """
+    spark = batch.sparkSession
+    arrived = {}
+    for entity in entities:
+        path = f"{root}/arrived/{entity}"
+        fresh = _arrivals(batch, entity, minutes)
+        write_batch(fresh, path, batch_id, ["hour"])
+        arrived[entity] = spark.read.schema(StructType(
+            [*fresh.schema.fields, StructField("batch_id", LongType())])).parquet(path)
+    slots = reduce(DataFrame.union, [
+        rows.where(F.col("batch_id") == batch_id).select("slot") for rows in arrived.values()])
+    touched = slots.distinct().select(_neighbours().alias("slot")).distinct() \
+        .select("slot", _hour_of("slot", minutes))
+    near = {entity: rows.where(F.col("batch_id") <= batch_id)
+            .join(touched, ["hour", "slot"], "left_semi").drop("hour")
+            .withColumnRenamed("batch_id", f"{entity}_batch") for entity, rows in arrived.items()}
+    return _combine(near, minutes) \
+        .where(F.greatest(*[f"{entity}_batch" for entity in entities]) == batch_id) \
+        .select(*match_columns(entities))
+
+
+def append_matches(stream: DataFrame, entities: list[str], root: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Append every match of the entities' messages once to ``<root>/matches``."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        write_batch(new_matches(cached, batch_id, root, entities), f"{root}/matches", batch_id)
+        cached.unpersist()
 
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
-def match_post_geo(stream_a: DataFrame, stream_b: DataFrame, lateness: str = DEFAULT_LATENESS,
-                   minutes: int = MATCH_WINDOW_MINUTES, salts: int = 1) -> DataFrame:
-    """Pairs of a post and a location message of one ind arriving within
-    ``minutes`` of each other (stream-stream inner join).
 
-    With ``salts`` > 1 each post message gets one of ``salts`` salts and each
-    location message is replicated once per salt; the join key includes the
-    salt, so every pair is still found exactly once while one hot ind's
-    join state is spread over ``salts`` partitions.
-    """
-    pins = _salted(_timed(stream_a, "pin", "pin", lateness,
-                          ["category", "follower_count"]), "pin", salts)
-    geos = _replicated(_timed(stream_b, "geo", "geo", lateness,
-                              ["country", F.col("timestamp").alias("post_time")]), "geo", salts)
-    joined = pins.join(geos, (F.col("pin_ind") == F.col("geo_ind"))
-                       & (F.col("pin_salt") == F.col("geo_salt"))
-                       & _within("pin_time", "geo_time", minutes))
-    return joined.select(F.col("pin_ind").alias("ind"), "pin_sequence", "geo_sequence",
-                         "category", "follower_count", "country", "post_time")
-
-
-def match_events(stream_a: DataFrame, stream_b: DataFrame, stream_c: DataFrame,
-                 lateness: str = DEFAULT_LATENESS, minutes: int = MATCH_WINDOW_MINUTES,
-                 salts: int = 1) -> DataFrame:
-    """Triples of post, location and user messages of one ind whose arrival
-    times are pairwise within ``minutes``; ``salts`` spreads a hot ind as in
-    :func:`match_post_geo` (the pair keeps the post's salt)."""
-    pins = _salted(_timed(stream_a, "pin", "pin", lateness,
-                          ["category", "follower_count"]), "pin", salts)
-    geos = _replicated(_timed(stream_b, "geo", "geo", lateness,
-                              ["country", F.col("timestamp").alias("post_time")]), "geo", salts)
-    users = _replicated(_timed(stream_c, "user", "user", lateness, ["user_name", "age"]),
-                        "user", salts)
-    pairs = pins.join(geos, (F.col("pin_ind") == F.col("geo_ind"))
-                      & (F.col("pin_salt") == F.col("geo_salt"))
-                      & _within("pin_time", "geo_time", minutes))
-    # one event-time column per stream: the pair keeps the post's arrival as
-    # its event time and carries the location's arrival as a plain value
-    pairs = pairs.select("pin_ind", "pin_salt", "pin_sequence", "geo_sequence", "pin_time",
-                         F.timestamp_micros(F.unix_micros("geo_time")).alias("geo_arrival"),
-                         "category", "follower_count", "country", "post_time")
-    triples = pairs.join(users, (F.col("pin_ind") == F.col("user_ind"))
-                         & (F.col("pin_salt") == F.col("user_salt"))
-                         & _within("pin_time", "user_time", minutes)
-                         & _within("geo_arrival", "user_time", minutes))
-    return triples.select(F.col("pin_ind").alias("ind"), "pin_sequence", "geo_sequence",
-                          "user_sequence", "category", "follower_count", "country",
-                          "post_time", "user_name", "age")
+def read_matches(spark: SparkSession, root: str, entities: list[str]) -> DataFrame:
+    """The matches stored by :func:`append_matches`; no rows if there are none yet."""
+    stored = read_batches(spark, f"{root}/matches")
+    if stored is None:
+        return spark.createDataFrame([], ", ".join(
+            f"{name} {kind}" for name, kind in match_columns(entities).items()))
+    return stored.drop("batch_id")
 
 
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -329,30 +357,30 @@ def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> D
     return stored.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def category_counts_from_pairs(pairs: DataFrame, root: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+def count_matched_categories(stream: DataFrame, root: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
     """Keep matched pairs and non-NULL categories per (country, category)
     current under ``<root>/totals``.
 
-    Each micro-batch adds its own counts to the previous totals and stores
-    the sum as a new version under its batch id, so a batch costs the size
-    of the totals (one row per pair of values), and a replayed batch
-    recomputes the same version from the same inputs.
+    Each micro-batch adds the counts of its new pairs to the previous totals
+    and stores the sum as a new version under its batch id, so a replayed
+    batch recomputes the same version from the same inputs.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = batch.groupBy("country", "category").agg(
+        cached = batch.persist()
+        partial = new_matches(cached, batch_id, root, PAIR).groupBy("country", "category").agg(
             F.count(F.lit(1)).alias("pairs"),
             F.count("category").alias("category_count"))
-        previous = latest_batch(spark, f"{root}/totals", before=batch_id)
+        previous = latest_batch(batch.sparkSession, f"{root}/totals", before=batch_id)
         if previous is not None:
             partial = previous.unionByName(partial)
         totals = partial.groupBy("country", "category").agg(
             F.sum("pairs").cast("bigint").alias("pairs"),
             F.sum("category_count").cast("bigint").alias("category_count"))
         write_batch(totals, f"{root}/totals", batch_id)
+        cached.unpersist()
 
-    writer = pairs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
@@ -401,17 +429,21 @@ def run_stream_latest_post_by_ind(spark: SparkSession, source_dir: str) -> DataF
     return latest
 
 
+def _run_matches(spark: SparkSession, source_dir: str, entities: list[str]) -> DataFrame:
+    folder = new_work_folder(spark, "stream-matches")
+    append_matches(open_capture(spark, source_dir), entities, folder,
+                   f"{folder}/checkpoint").awaitTermination()
+    return read_matches(spark, folder, entities)
+
+
 def run_stream_match_post_geo(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = new_work_folder(spark, "stream-match-pairs")
-    pairs = match_post_geo(open_capture(spark, source_dir), open_capture(spark, source_dir))
-    start_append(pairs, f"{folder}/pairs", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/pairs")
+    return _run_matches(spark, source_dir, PAIR)
 
 
 def run_stream_category_counts_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "stream-category-counts")
-    pairs = match_post_geo(open_capture(spark, source_dir), open_capture(spark, source_dir))
-    category_counts_from_pairs(pairs, folder, f"{folder}/checkpoint").awaitTermination()
+    count_matched_categories(open_capture(spark, source_dir), folder,
+                             f"{folder}/checkpoint").awaitTermination()
     totals = latest_batch(spark, f"{folder}/totals")
     if totals is None:
         return spark.createDataFrame([], "country string, category string, pairs bigint, "
@@ -420,11 +452,7 @@ def run_stream_category_counts_by_country(spark: SparkSession, source_dir: str)
 
 
 def run_stream_match_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = new_work_folder(spark, "stream-match-events")
-    events = match_events(open_capture(spark, source_dir), open_capture(spark, source_dir),
-                          open_capture(spark, source_dir))
-    start_append(events, f"{folder}/events", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/events")
+    return _run_matches(spark, source_dir, TRIPLE)
 
 
 def run_stream_reports_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -97,9 +97,8 @@ def test_stream_totals_accumulate_over_daily_batches(spark, sf001, tmp_path):
         return ingest.open_stream(spark, str(folder), options={
             "recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
 
-    pairs = stateful.match_post_geo(stream(), stream())
     root = str(tmp_path / "counts")
-    stateful.category_counts_from_pairs(pairs, root, str(tmp_path / "ck")).awaitTermination()
+    stateful.count_matched_categories(stream(), root, str(tmp_path / "ck")).awaitTermination()
     got = stateful.latest_batch(spark, f"{root}/totals").collect()
     expected = duck(sf001).execute(
         reference_sql("stream_category_counts_by_country")).fetchall()
@@ -130,8 +129,7 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job
         if job == "latest":
             stateful.upsert_latest_posts(stream(), out, ck, buckets=8).awaitTermination()
         else:
-            ingest.start_append(stateful.match_events(stream(), stream(), stream()), out, ck) \
-                .awaitTermination()
+            stateful.append_matches(stream(), stateful.TRIPLE, out, ck).awaitTermination()
 
     run()
     run()  # a restart with no new input adds nothing
@@ -139,25 +137,31 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, odd, tmp_path, job
     run()
     name = "stream_latest_post_by_ind" if job == "latest" else "stream_match_events"
     expected = duck(odd).execute(reference_sql(name)).fetchall()
-    got = stateful.read_latest_posts(spark, out) if job == "latest" else spark.read.parquet(out)
+    got = stateful.read_latest_posts(spark, out) if job == "latest" else \
+        stateful.read_matches(spark, out, stateful.TRIPLE)
     assert_same_bag(got.collect(), expected)
 
 
-@pytest.mark.parametrize("salts", [1, 4])
-def test_salted_stream_joins_find_every_match_once(spark, odd, tmp_path, salts):
-    def stream():
-        return ingest.open_capture(spark, odd)
-
-    for name, frame in [
-        ("stream_match_post_geo", stateful.match_post_geo(stream(), stream(), salts=salts)),
-        ("stream_match_events", stateful.match_events(stream(), stream(), stream(),
-                                                      salts=salts)),
-    ]:
-        folder = tmp_path / name
-        ingest.start_append(frame, f"{folder}/out", f"{folder}/ck").awaitTermination()
-        out = spark.read.parquet(f"{folder}/out")
-        expected = duck(odd).execute(reference_sql(name)).fetchall()
-        assert_same_bag(out.collect(), expected)
+@pytest.mark.parametrize("name, entities", [("stream_match_post_geo", stateful.PAIR),
+                                            ("stream_match_events", stateful.TRIPLE)])
+def test_messages_match_once_however_late_they_are_delivered(spark, odd, tmp_path, name, entities):
+    """Users come first, then locations, then posts from the last day to the
+    first, with a restart before each delivery."""
+    capture = read_stream_capture(spark, odd)
+    day = F.to_date("approximate_arrival_timestamp")
+    days = sorted((r[0] for r in capture.select(day).distinct().collect() if r[0]), reverse=True)
+    middle = days[len(days) // 2]
+    is_post = F.col("stream_name").endswith("-pin")
+    deliveries = [F.col("stream_name").endswith("-user"), F.col("stream_name").endswith("-geo"),
+                  is_post & (day >= middle), is_post & (day < middle)]
+    folder, out = tmp_path / "capture", str(tmp_path / "out")
+    for number, delivered in enumerate(deliveries):
+        capture.where(delivered).coalesce(1).write.parquet(f"{folder}/{number}")
+        stream = ingest.open_stream(spark, str(folder), options={"recursiveFileLookup": "true"})
+        stateful.append_matches(stream, entities, out, str(tmp_path / "ck")).awaitTermination()
+    expected = duck(odd).execute(reference_sql(name)).fetchall()
+    assert expected
+    assert_same_bag(stateful.read_matches(spark, out, entities).collect(), expected)
 
 
 def test_quarantine_keeps_each_bad_message_once_across_restarts(spark, odd, tmp_path):
