@@ -8,15 +8,10 @@ median is 2).
   (``percentile_approx``): partial sketches are built map-side and merged, so
   its cost does not depend on group size. Its rank error is at most
   ``1 / accuracy`` of the group size.
-* ``exact_lower_quantile`` is exact and never sorts a large group in one
-  task. Values are first counted per (group, value), map-side combined. A
-  group of bounded size then sorts its distinct values directly. For a large
-  group a sketch brackets the answer between two values whose ranks are a
-  few thousandths of the group apart; the values below the bracket are only
-  counted, and only the distinct values inside it are sorted to find the
-  exact rank. A group whose bracket misses the target (outside the sketch's
-  guarantee) is redone by a full sort of its distinct values, so the result
-  is exact in every case.
+* ``exact_lower_quantile`` is exact and treats groups of every size alike.
+  Values are counted per (group, value) and range-sorted over the tasks, so a
+  large group spans many of them. The counts of each task's piece tell in which
+  piece a group's target rank lies, and only that piece is searched.
 """
 
 from __future__ import annotations
@@ -31,13 +26,6 @@ from postpulse.session import materialize
 #: Default sketch accuracy: rank error below 1/100,000 of the group size.
 DEFAULT_ACCURACY = 100_000
 
-#: Sketch accuracy used to bracket exact quantiles.
-BRACKET_ACCURACY = 10_000
-
-#: Groups with at most this many values are ranked directly (one sort of
-#: their distinct values in one task); larger groups are bracketed first.
-DIRECT_GROUP_LIMIT = 1_000_000
-
 
 def approx_lower_quantile(value: Column | str, p: float | Sequence[float],
                           accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -47,81 +35,31 @@ def approx_lower_quantile(value: Column | str, p: float | Sequence[float],
     return F.percentile_approx(c, float(p), accuracy)
 
 
-def _pick(counts: DataFrame, keys: Sequence[str], value: str, offset: str, target: str,
-          out: str) -> DataFrame:
-    """Smallest value whose running count (plus ``offset``) reaches ``target``."""
-    running = Window.partitionBy(*keys).orderBy(F.col(value)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_n").over(running) + F.col(offset))
-    return ranked.where(F.col("_cum") >= F.col(target)).groupBy(*keys).agg(
-        F.min(value).alias(out))
-
-
 def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float = 0.5,
-                         out: str = "quantile", accuracy: int = BRACKET_ACCURACY,
-                         direct_limit: int = DIRECT_GROUP_LIMIT) -> DataFrame:
+                         out: str = "quantile") -> DataFrame:
     """Exact lower ``p``-quantile of ``value`` per ``keys`` group.
 
     Returns one row per group that has at least one non-NULL value; groups
     with only NULLs are absent (callers left-join from their group list).
-    NULL keys form their own group. Groups of up to ``direct_limit`` values
-    sort their distinct values directly; larger ones are bracketed by a
-    quantile sketch first, so no task sorts more than a thin slice of them.
+    NULL keys form their own group.
     """
-    present = df.where(F.col(value).isNotNull())
-    counts = materialize(present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total")).withColumn(
-        "_target", F.ceil(F.col("_total") * F.lit(float(p))))
-    small = _join_keys(counts, totals.where(F.col("_total") <= direct_limit), keys) \
-        .withColumn("_zero", F.lit(0))
-    direct = _pick(small, keys, value, "_zero", "_target", out)
-    large = totals.where(F.col("_total") > direct_limit).select(*keys, "_target")
-    return direct.unionByName(_bracketed(present, counts, large, keys, value, p, out, accuracy))
-
-
-def _bracketed(present: DataFrame, counts: DataFrame, large: DataFrame, keys: Sequence[str],
-               value: str, p: float, out: str, accuracy: int) -> DataFrame:
-    """Exact quantiles of the ``large`` groups: a sketch brackets the target
-    rank, values below the bracket are only counted, and only the distinct
-    values inside it are sorted. Groups whose bracket misses the target
-    (outside the sketch's guarantee) are sorted in full."""
-    margin = 3.0 / accuracy
-    low_p, high_p = max(p - margin, 0.0), min(p + margin, 1.0)
-    big_rows = _join_keys(present, large.select(*keys), keys)
-    brackets = big_rows.groupBy(*keys).agg(
-        F.percentile_approx(value, F.array(F.lit(low_p), F.lit(high_p)), accuracy)
-        .alias("_b")).select(*keys, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    placed = _join_keys(_join_keys(counts, large, keys), brackets, keys).withColumn(
-        "_side", F.when(F.col(value) < F.col("_lo"), F.lit(-1))
-        .when(F.col(value) > F.col("_hi"), F.lit(1)).otherwise(F.lit(0)))
-    sides = placed.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_side") == -1, F.col("_n")).otherwise(0)).alias("_below"),
-        F.sum(F.when(F.col("_side") == 0, F.col("_n")).otherwise(0)).alias("_inside"),
-        F.first("_target").alias("_target"))
-    ok = sides.where((F.col("_below") < F.col("_target"))
-                     & (F.col("_below") + F.col("_inside") >= F.col("_target")))
-    inside = _join_keys(placed.where(F.col("_side") == 0).select(*keys, value, "_n"), ok, keys)
-    exact = _pick(inside, keys, value, "_below", "_target", out)
-    missed = _join_keys(counts, sides.select(*keys, "_target"), keys) \
-        .join(ok.select(*[F.col(k).alias(f"_ok_{k}") for k in keys]),
-              _null_safe_cond(keys, "_ok_"), "left_anti") \
-        .withColumn("_zero", F.lit(0))
-    fallback = _pick(missed, keys, value, "_zero", "_target", out)
-    return exact.unionByName(fallback)
-
-
-def _null_safe_cond(keys: Sequence[str], prefix: str) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
-    return cond
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
-               how: str = "inner") -> DataFrame:
-    if not keys:
-        raise ValueError("exact quantiles need at least one grouping key")
-    return null_safe_join(left, right, keys, how)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, so that both branches below see the same pieces.
+    pieces = materialize(counts.repartitionByRange(*keys, value)
+                         .withColumn("_piece", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    target = pieces.groupBy(*keys, "_piece").agg(F.sum("_n").alias("_rows")) \
+        .withColumn("_rank", F.ceil(F.sum("_rows").over(group) * F.lit(float(p)))) \
+        .withColumn("_before", F.sum("_rows").over(so_far) - F.col("_rows")) \
+        .where(F.col("_rank").between(F.col("_before") + 1, F.col("_before") + F.col("_rows"))) \
+        .select(*keys, "_piece", (F.col("_rank") - F.col("_before")).alias("_rank"))
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return null_safe_join(pieces, target, [*keys, "_piece"], "inner") \
+        .withColumn("_reached", F.sum("_n").over(running)) \
+        .where(F.col("_reached") >= F.col("_rank")) \
+        .groupBy(*keys).agg(F.min(value).alias(out))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -15,8 +15,18 @@ def _lower(values, p):
     return ordered[math.ceil(p * len(ordered)) - 1]
 
 
-@pytest.mark.parametrize("p", [0.25, 0.5, 0.75, 0.9])
-def test_exact_quantile_matches_brute_force(spark, p):
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps small partitions apart, so that a group spans several of them."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("p", [0.0001, 0.25, 0.5, 0.75, 0.9, 1.0])
+def test_exact_quantile_matches_brute_force(spark, uncoalesced, p):
     rng = random.Random(5)
     rows = []
     # made-up groups: one hot group with many repeated values, small groups,
@@ -29,21 +39,13 @@ def test_exact_quantile_matches_brute_force(spark, p):
     rows += [(None, 3), (None, 1), (None, 2), ("nulls", None), ("one", 42)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(7)
     got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", p).collect()}
-    bracketed = {r.k: r.quantile for r in
-                 exact_lower_quantile(df, ["k"], "v", p, direct_limit=10).collect()}
     groups = {}
     for k, v in rows:
         if v is not None:
             groups.setdefault(k, []).append(v)
     assert got == {k: _lower(vs, p) for k, vs in groups.items()}
-    assert bracketed == got
 
 
-def test_bracket_fallback_keeps_results_exact(spark):
-    # a sketch this coarse misses its bracket often; the fallback must repair it
-    rng = random.Random(9)
-    rows = [("a", rng.randint(0, 1000)) for _ in range(5000)] + [("b", 1), ("b", 2)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", 0.5, accuracy=2,
-                                                             direct_limit=1).collect()}
-    assert got == {"a": _lower([v for k, v in rows if k == "a"], 0.5), "b": 1}
+def test_groups_without_values_are_absent(spark):
+    df = spark.createDataFrame([("a", None), (None, None)], "k string, v int")
+    assert exact_lower_quantile(df, ["k"], "v").collect() == []
