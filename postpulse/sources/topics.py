@@ -63,18 +63,23 @@ def land_topic_folders(spark: SparkSession, tables: dict[str, DataFrame], root:
     return spark.createDataFrame(counts, "entity string, records bigint")
 
 
-def load_topic(spark: SparkSession, root: str, prefix: str, entity: str) -> DataFrame:
-    """Read every partition folder of one topic with the declared raw schema.
+def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """One raw record for each line of a topic file (column ``value``).
 
     A field of the wrong JSON type reads as NULL and the record stays; a line
     that is not a JSON object reads as a row of NULLs.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(
-        topic_folder(root, prefix, entity))
     return lines.select(parse_payload(F.col("value"), RAW_SCHEMAS[entity]).alias("record")) \
         .select("record.*")
 
 
+def load_topic(spark: SparkSession, root: str, prefix: str, entity: str) -> DataFrame:
+    """Read every partition folder of one topic with the declared raw schema."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(
+        topic_folder(root, prefix, entity))
+    return parse_lines(lines, entity)
+
+
 def load_topics(spark: SparkSession, root: str, prefix: str,
                 register: bool = True) -> dict[str, DataFrame]:
     """Load the three topics; optionally register them as temporary views

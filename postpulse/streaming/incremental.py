@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.cleaning import CLEANERS
-from postpulse.schemas import RAW_SCHEMAS
-from postpulse.sources.topics import topic_folder
+from postpulse.sources.topics import parse_lines, topic_folder
 from postpulse.streaming.ingest import ANY_AGE, ENTITY_ORDER, start_append, table_row_counts
 
 CLEAN_TABLES = {"pin": "clean_posts", "geo": "clean_geo", "user": "clean_users"}
@@ -24,11 +23,10 @@ CLEAN_TABLES = {"pin": "clean_posts", "geo": "clean_geo", "user": "clean_users"}
 def open_topic_stream(spark: SparkSession, topics_root: str, prefix: str, entity: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of one topic folder (all partition folders), as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[entity]).option("recursiveFileLookup", "true") \
-        .option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(topic_folder(topics_root, prefix, entity))
+    return parse_lines(reader.text(topic_folder(topics_root, prefix, entity)), entity)
 
 
 def start_incremental_load(spark: SparkSession, topics_root: str, prefix: str, output: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -12,7 +14,7 @@ from postpulse.schemas import RAW_SCHEMAS
 from postpulse.sources.messages import parse_payload
 from postpulse.sources.tables import read_stream_capture
 from postpulse.sources.topics import load_topic, topic_folder
-from postpulse.streaming import ingest, stateful
+from postpulse.streaming import incremental, ingest, stateful
 
 
 def test_streams_read_a_capture_of_several_files(spark, sf0001, tmp_path):
@@ -76,3 +78,16 @@ def test_follower_text_with_a_line_break_is_no_count(spark):
     row = spark.createDataFrame([("25k\n", "25k")], "a string, b string").select(
         parse_follower_count("a"), parse_follower_count("b")).first()
     assert tuple(row) == (None, 25000)
+
+
+def test_new_topic_files_are_parsed_like_a_whole_topic(spark, tmp_path):
+    folder = Path(topic_folder(str(tmp_path), "t", "geo"))
+    folder.mkdir(parents=True)
+    # Made up for this test: a wrong type, an array, an empty line, trailing text.
+    (folder / "part.json").write_text(
+        '{"ind": 1, "country": 5}\n[{"ind": 2}]\n\n{"ind": 3} x\n{"ind": 4, "country": "Peru"}\n')
+    incremental.start_incremental_load(spark, str(tmp_path), "t", str(tmp_path / "out"),
+                                       str(tmp_path / "state"), "geo").awaitTermination()
+    loaded = spark.read.parquet(str(tmp_path / "out" / "clean_geo")).select("ind", "country")
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(
+        [(1, None), (None, None), (None, None), (None, None), (4, "Peru")], key=str)
