@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.rules import follower_tier, split_tags, utc_wall_clock, utc_year
 from postpulse.operators.quantiles import exact_lower_quantile, null_safe_join
 from postpulse.operators.ranking import best_per_group, top_k_per_group
-from postpulse.operators.weighted import WEIGHT, expand_weights, weigh, weighted_join
+from postpulse.operators.spread_join import spread_join
+from postpulse.operators.weighted import WEIGHT, weigh, weighted_join
 from postpulse.plans.reports import category_counts, load_clean, with_age_group
 from postpulse.session import materialize, new_work_folder
 from postpulse.sources.sinks import store_table
@@ -259,16 +260,8 @@ def follower_growth_by_poster(posts: DataFrame, geo: DataFrame) -> DataFrame:
 
 def enriched_events(posts: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame:
     """The three clean tables inner-joined on ind (a x b x c rows per ind):
-    every clean column once, geo's timestamp as post_time, plus post_year.
-
-    Each side is collapsed to distinct rows with weights before the join and
-    the joined rows are expanded afterwards, spread over tasks by ind and
-    piece, so a hot ind does not produce all of its rows in one task.
-    """
-    g = geo.withColumnRenamed("timestamp", "post_time")
-    joined = weighted_join(weigh(posts, posts.columns), weigh(g, g.columns),
-                           weigh(users, users.columns))
-    return expand_weights(joined, spread_key="ind").select(
+    every clean column once, geo's timestamp as post_time, plus post_year."""
+    return spread_join(posts, geo.withColumnRenamed("timestamp", "post_time"), users).select(
         "ind", "unique_id", "title", "description", "follower_count", "poster_name",
         "tag_list", "is_image_or_video", "image_src", "save_location", "category",
         "country", "coordinates", "post_time", "user_name", "age", "date_joined",

@@ -36,7 +36,7 @@ from postpulse.operators.ranking import (
     rank_in_group_spread,
     rows_at_max,
 )
-from postpulse.operators.weighted import expand_weights, weigh, weighted_join
+from postpulse.operators.spread_join import spread_join
 from postpulse.plans.batch import PAGE_ORDER, run_daily_batch_reports, run_sample_aligned_events
 from postpulse.plans.reports import load_clean
 from postpulse.schemas import RAW_SCHEMAS
@@ -110,7 +110,7 @@ def run_sql_over_view(spark: SparkSession, source_dir: str) -> DataFrame:
         FROM {people} AS people LEFT JOIN {ranges} AS ranges
           ON people.age >= ranges.lowest
          AND people.age <= coalesce(ranges.highest, people.age)
-        """, people=posts.join(users, "ind"), ranges=ranges)
+        """, people=spread_join(posts, users), ranges=ranges)
 
 
 # Projections, filters and predicates ------------------------------------------
@@ -161,21 +161,14 @@ def run_bucket_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Joins -------------------------------------------------------------------------
 
-def _expanded_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner join on ind with multiplicity, through weights and a spread
-    expansion (see :mod:`postpulse.operators.weighted`)."""
-    joined = weighted_join(weigh(left, left.columns), weigh(right, right.columns))
-    return expand_weights(joined, spread_key="ind")
-
-
 def run_join_posts_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     posts, geo, _ = load_clean(spark, source_dir)
-    return _expanded_join(posts, geo)
+    return spread_join(posts, geo)
 
 
 def run_join_posts_users(spark: SparkSession, source_dir: str) -> DataFrame:
     posts, _, users = load_clean(spark, source_dir)
-    return _expanded_join(posts, users)
+    return spread_join(posts, users)
 
 
 def run_rows_at_max(spark: SparkSession, source_dir: str) -> DataFrame:
