@@ -20,6 +20,7 @@ from postpulse.operators.cleaning import clean_geo, clean_posts, clean_users
 from postpulse.operators.quantiles import approx_lower_quantile
 from postpulse.operators.ranking import best_per_group, rows_at_max
 from postpulse.operators.weighted import WEIGHT, weigh, weighted_join
+from postpulse.session import materialize
 from postpulse.sources.tables import read_raw
 
 #: First and last post year counted by ``top_category_by_year``.
@@ -31,6 +32,10 @@ MEDIAN_ACCURACY = 100_000
 _TOP_CATEGORY = [("category_count", "desc", "last"), ("category", "asc", "last")]
 _TOP_FOLLOWERS = [("follower_count", "desc", "last"), ("poster_name", "asc", "last")]
 
+# What makes a follower count of a user distinct in the medians.
+_AGELESS_TUPLE = ["user_name", "date_joined", "follower_count"]
+_FOLLOWER_TUPLE = [*_AGELESS_TUPLE, "age_group"]
+
 
 def load_clean(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean posts, locations and users of a source folder (lazy)."""
@@ -53,10 +58,15 @@ def category_counts(posts: DataFrame, other: DataFrame, by: list[str]) -> DataFr
         .cast("bigint").alias("category_count"))
 
 
+def most_posted(counts: DataFrame, by: str) -> DataFrame:
+    """The category with the highest ``category_count`` for each value of ``by``."""
+    return best_per_group(counts, [by], _TOP_CATEGORY, ["category", "category_count"])
+
+
 def top_category_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
     """Most posted category in each country (country text compared exactly)."""
     counts = category_counts(posts, geo.select("ind", "country"), ["country"])
-    return best_per_group(counts, ["country"], _TOP_CATEGORY, ["category", "category_count"])
+    return most_posted(counts, "country")
 
 
 def top_category_by_year(posts: DataFrame, geo: DataFrame,
@@ -72,7 +82,7 @@ def top_category_by_year(posts: DataFrame, geo: DataFrame,
                        & (F.col("timestamp") < new_year(high + 1)))
              .select("ind", utc_year("timestamp").alias("post_year")))
     counts = category_counts(posts, dated, ["post_year"])
-    return best_per_group(counts, ["post_year"], _TOP_CATEGORY, ["category", "category_count"])
+    return most_posted(counts, "post_year")
 
 
 def top_poster_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def top_category_by_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Most posted category in each age group of the posting users."""
     grouped = with_age_group(users).select("ind", "age_group")
     counts = category_counts(posts, grouped, ["age_group"])
-    return best_per_group(counts, ["age_group"], _TOP_CATEGORY, ["category", "category_count"])
+    return most_posted(counts, "age_group")
 
 
 def _poster_user_tuples(posts: DataFrame, users: DataFrame, columns: list[str]) -> DataFrame:
@@ -109,16 +119,21 @@ def _poster_user_tuples(posts: DataFrame, users: DataFrame, columns: list[str])
     return p.join(u, "ind").select(*columns).distinct()
 
 
+def _median_followers(tuples: DataFrame, by: list[str], accuracy: int) -> DataFrame:
+    """Lower median follower count of ``tuples`` by age group, sign-up year
+    (named post_year) or both."""
+    return (tuples.withColumn("post_year", utc_year("date_joined")).groupBy(*by)
+            .agg(approx_lower_quantile("follower_count", 0.5, accuracy)
+                 .alias("median_follower_count"))
+            .orderBy(*[F.col(column).asc_nulls_first() for column in by]))
+
+
 def median_followers_by_age_group(posts: DataFrame, users: DataFrame,
                                   accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Lower median follower count per age group over distinct
     (user_name, date_joined, age_group, follower_count) tuples."""
-    tuples = _poster_user_tuples(posts, users,
-                                 ["user_name", "date_joined", "age_group", "follower_count"])
-    return (tuples.groupBy("age_group")
-            .agg(approx_lower_quantile("follower_count", 0.5, accuracy)
-                 .alias("median_follower_count"))
-            .orderBy(F.col("age_group").asc_nulls_first()))
+    tuples = _poster_user_tuples(posts, users, _FOLLOWER_TUPLE)
+    return _median_followers(tuples, ["age_group"], accuracy)
 
 
 def users_joined_by_year(users: DataFrame) -> DataFrame:
@@ -132,37 +147,47 @@ def users_joined_by_year(users: DataFrame) -> DataFrame:
 def median_followers_by_join_year(posts: DataFrame, users: DataFrame,
                                   accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Lower median follower count of posting users per sign-up year."""
-    tuples = _poster_user_tuples(posts, users, ["user_name", "date_joined", "follower_count"])
-    return (tuples.groupBy(utc_year("date_joined").alias("post_year"))
-            .agg(approx_lower_quantile("follower_count", 0.5, accuracy)
-                 .alias("median_follower_count"))
-            .orderBy(F.col("post_year").asc_nulls_first()))
+    tuples = _poster_user_tuples(posts, users, _AGELESS_TUPLE)
+    return _median_followers(tuples, ["post_year"], accuracy)
 
 
 def median_followers_by_join_year_age_group(posts: DataFrame, users: DataFrame,
                                             accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Lower median follower count per sign-up year and age group."""
-    tuples = _poster_user_tuples(posts, users,
-                                 ["user_name", "age_group", "date_joined", "follower_count"])
-    return (tuples.groupBy(utc_year("date_joined").alias("post_year"), "age_group")
-            .agg(approx_lower_quantile("follower_count", 0.5, accuracy)
-                 .alias("median_follower_count"))
-            .orderBy(F.col("post_year").asc_nulls_first(), F.col("age_group").asc_nulls_first()))
+    tuples = _poster_user_tuples(posts, users, _FOLLOWER_TUPLE)
+    return _median_followers(tuples, ["post_year", "age_group"], accuracy)
 
 
 def all_reports(posts: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """The nine reports by name, as lazy DataFrames."""
+    """The nine reports by name.
+
+    Three joined and reduced tables serve several reports each and are stored
+    first: category counts per country and year, the top poster of each country,
+    and the distinct follower counts of the users.
+    """
+    places = geo.select("ind", "country", utc_year("timestamp").alias("post_year"))
+    by_place = materialize(category_counts(posts, places, ["country", "post_year"]))
+    top_posters = materialize(top_poster_by_country(posts, geo))
+    followers = materialize(_poster_user_tuples(posts, users, _FOLLOWER_TUPLE))
+
+    def most_posted_by(column: str, counts: DataFrame) -> DataFrame:
+        return most_posted(counts.groupBy(column, "category").agg(
+            F.sum("category_count").alias("category_count")), column)
+
     return {
-        "top_category_by_country": top_category_by_country(posts, geo),
-        "top_category_by_year": top_category_by_year(posts, geo),
-        "top_poster_by_country": top_poster_by_country(posts, geo),
-        "country_of_top_poster": country_of_top_poster(posts, geo),
+        "top_category_by_country": most_posted_by("country", by_place),
+        "top_category_by_year": most_posted_by(
+            "post_year", by_place.where(F.col("post_year").between(*YEAR_RANGE))),
+        "top_poster_by_country": top_posters,
+        "country_of_top_poster": rows_at_max(top_posters, "follower_count"),
         "top_category_by_age_group": top_category_by_age_group(posts, users),
-        "median_followers_by_age_group": median_followers_by_age_group(posts, users),
+        "median_followers_by_age_group":
+            _median_followers(followers, ["age_group"], MEDIAN_ACCURACY),
         "users_joined_by_year": users_joined_by_year(users),
-        "median_followers_by_join_year": median_followers_by_join_year(posts, users),
+        "median_followers_by_join_year": _median_followers(
+            followers.select(_AGELESS_TUPLE).distinct(), ["post_year"], MEDIAN_ACCURACY),
         "median_followers_by_join_year_age_group":
-            median_followers_by_join_year_age_group(posts, users),
+            _median_followers(followers, ["post_year", "age_group"], MEDIAN_ACCURACY),
     }
 
 

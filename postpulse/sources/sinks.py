@@ -6,6 +6,8 @@ instead of recomputing its lineage, and a lost executor cannot lose it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql.utils import AnalysisException
 
@@ -24,6 +26,13 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def store_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Write independent tables, given by path, as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for written in [pool.submit(store_table, df, path) for path, df in tables.items()]:
+            written.result()
+
+
 def read_if_present(spark, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when no rows were stored there
     yet: no folder, or one without files. Any other read error (a broken schema, say) is raised."""

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from postpulse.plans.reports import all_reports
 from postpulse.session import new_work_folder
 from postpulse.sources.messages import json_field, json_object
-from postpulse.sources.sinks import read_if_present
+from postpulse.sources.sinks import read_if_present, store_tables
 from postpulse.sources.tables import read_stream_capture
 from postpulse.streaming.ingest import (
     ENTITY_ORDER,
@@ -167,19 +167,19 @@ def start_complete(aggregated: DataFrame, target: str, checkpoint: str,
 
 # Latest post per event --------------------------------------------------------
 
-def latest_post_by_ind(stream: DataFrame) -> DataFrame:
-    """The clean post from the latest-arriving message of each ind (ties to the
-    larger sequence number); a late message never replaces a later one."""
-    posts = clean_entity(stream, "pin", ["sequence_number", "approximate_arrival_timestamp"]) \
-        .where(F.col("ind").isNotNull())
-    value_cols = [c for c in posts.columns
-                  if c not in ("ind", "sequence_number", "approximate_arrival_timestamp")]
-    latest = F.max(F.struct(F.col("approximate_arrival_timestamp").alias("arrival"),
-                            F.col("sequence_number"), *[F.col(c) for c in value_cols]))
-    return posts.groupBy("ind").agg(latest.alias("_l")).select(
-        "ind", *[F.col(f"_l.{c}").alias(c) for c in value_cols],
-        F.col("_l.sequence_number").alias("sequence_number"),
-        F.col("_l.arrival").alias("arrival"))
+def latest_posts(posts: DataFrame) -> DataFrame:
+    """The latest-arriving row of each ind (ties to the larger sequence number)."""
+    values = [c for c in posts.columns if c not in ("ind", "arrival", "sequence_number")]
+    latest = F.max(F.struct("arrival", "sequence_number", *values))
+    return posts.groupBy("ind").agg(latest.alias("_latest")).select(
+        "ind", *[F.col(f"_latest.{c}").alias(c) for c in [*values, "sequence_number", "arrival"]])
+
+
+def latest_post_by_ind(messages: DataFrame) -> DataFrame:
+    """The clean post from the latest-arriving message of each ind."""
+    time = "approximate_arrival_timestamp"
+    return latest_posts(clean_entity(messages, "pin", ["sequence_number", time])
+                        .where(F.col("ind").isNotNull()).withColumnRenamed(time, "arrival"))
 
 
 #: Hash buckets of the upserted latest-post table.
@@ -191,49 +191,43 @@ def upsert_latest_posts(stream: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep ``target`` holding the latest clean post per ind.
 
-    The streaming aggregation keeps the latest post of every ind as state
-    and, in update mode, hands each micro-batch only the ids whose latest
-    post changed. The table is split into ``buckets`` by a hash of ind and
-    stored in versions named by batch id; a micro-batch rewrites only the
-    buckets it touches, from their previous versions with the changed ids
-    replaced. A replayed batch reads the same previous versions and replaces
-    its own, so a restart from the checkpoint gives the same table.
+    The stored table is the only state. It is split into ``buckets`` by a hash
+    of ind and stored in versions named by batch id. A micro-batch is reduced to
+    its latest post per ind and rewrites only the buckets it touches, keeping the
+    later of the stored and the new post. A replayed batch reads the same
+    previous versions and replaces its own, so a restart from the checkpoint
+    gives the same table.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn(
+        new = latest_post_by_ind(batch).withColumn(
             "bucket", F.pmod(F.xxhash64("ind"), F.lit(buckets)).cast("int")).persist()
-        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
         if touched:
-            merged = changed
-            stored = read_if_present(spark, target)
+            merged = new
+            stored = read_if_present(batch.sparkSession, target)
             if stored is not None:
-                older = stored.where(F.col("bucket").isin(touched)
-                                     & (F.col("batch_id") < batch_id))
-                newest = older.groupBy(F.col("bucket").alias("_b")).agg(
-                    F.max("batch_id").alias("_v"))
-                current = older.join(newest, (F.col("bucket") == F.col("_b"))
-                                     & (F.col("batch_id") == F.col("_v"))) \
-                    .drop("_b", "_v", "batch_id")
-                kept = current.join(changed.select("ind"), "ind", "left_anti")
-                merged = kept.unionByName(changed)
+                current = _newest_versions(stored.where(
+                    F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)))
+                merged = latest_posts(current.unionByName(new))
             write_batch(merged, target, batch_id, ["bucket"])
-        changed.unpersist()
+        new.unpersist()
 
-    writer = latest_post_by_ind(stream).writeStream.outputMode("update") \
-        .foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def _newest_versions(stored: DataFrame) -> DataFrame:
+    """The rows of each bucket's newest version."""
+    newest = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+
+
 def read_latest_posts(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest version of every bucket of an upserted latest-post table."""
     stored = read_if_present(spark, target)
     if stored is None:
         return None
-    newest = stored.groupBy(F.col("bucket").alias("_b")).agg(F.max("batch_id").alias("_v"))
-    return stored.join(newest, (F.col("bucket") == F.col("_b"))
-                       & (F.col("batch_id") == F.col("_v"))) \
-        .drop("_b", "_v", "batch_id", "bucket")
+    return _newest_versions(stored).drop("bucket")
 
 
 # Stream joins ------------------------------------------------------------------
@@ -462,9 +456,8 @@ def run_stream_reports_refresh(spark: SparkSession, source_dir: str) -> DataFram
     started = ingest_all(lambda: open_capture(spark, source_dir), folder)
     await_all(started)
     posts, geo, users = (spark.read.parquet(started[e][1]) for e in ENTITY_ORDER)
-    paths = {}
-    for name, report in all_reports(posts, geo, users).items():
-        paths[name] = f"{folder}/reports/{name}"
-        report.write.mode("overwrite").parquet(paths[name])
+    reports = all_reports(posts, geo, users)
+    paths = {name: f"{folder}/reports/{name}" for name in reports}
+    store_tables({paths[name]: report for name, report in reports.items()})
     return table_row_counts(spark, paths, label="report")
 
