@@ -14,6 +14,7 @@ is delivered.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -251,13 +252,13 @@ def match_columns(entities: list[str]) -> dict[str, str]:
     return columns
 
 
-def _hour_of(slot: str, minutes: int) -> Column:
-    return F.floor(F.col(slot) * minutes / 60).alias("hour")
+def _day_of(slot: str, minutes: int) -> Column:
+    return F.floor(F.col(slot) * minutes / (24 * 60)).alias("day")
 
 
 def _arrivals(batch: DataFrame, entity: str, minutes: int) -> DataFrame:
     """Clean records that can match, with the slot of ``minutes`` in which they
-    arrived and that slot's hour."""
+    arrived and that slot's day."""
     time = "approximate_arrival_timestamp"
     return clean_entity(batch, entity, ["sequence_number", time]) \
         .where(F.col("ind").isNotNull() & F.col(time).isNotNull()) \
@@ -265,7 +266,7 @@ def _arrivals(batch: DataFrame, entity: str, minutes: int) -> DataFrame:
         .select("ind", f"{entity}_sequence", *MATCH_COLUMNS[entity],
                 F.col(time).alias(f"{entity}_time"),
                 F.floor(F.unix_seconds(time) / (60 * minutes)).alias("slot")) \
-        .select("*", _hour_of("slot", minutes))
+        .select("*", _day_of("slot", minutes))
 
 
 def _neighbours(slot: str = "slot") -> Column:
@@ -293,26 +294,33 @@ def new_matches(batch: DataFrame, batch_id: int, root: str, entities: list[str],
                 minutes: int = MATCH_WINDOW_MINUTES) -> DataFrame:
     """Matches that the messages of this micro-batch complete.
 
-    The messages are stored under ``<root>/arrived`` by hour of arrival. They
+    The messages are stored under ``<root>/arrived`` by day of arrival. They
     then meet all messages stored so far that arrived at about the same time,
     so a message matches however late it is delivered, and no state is kept.
     A match belongs to the batch that delivers its last message, which makes
     every match appear once, also when a batch is repeated after a failure.
     """
     spark = batch.sparkSession
-    arrived = {}
-    for entity in entities:
+
+    def store(entity: str) -> DataFrame:
         path = f"{root}/arrived/{entity}"
         fresh = _arrivals(batch, entity, minutes)
-        write_batch(fresh, path, batch_id, ["hour"])
-        arrived[entity] = spark.read.schema(StructType(
+        write_batch(fresh, path, batch_id, ["day"])
+        return spark.read.schema(StructType(
             [*fresh.schema.fields, StructField("batch_id", LongType())])).parquet(path)
+
+    with ThreadPoolExecutor(len(entities)) as pool:
+        arrived = dict(zip(entities, pool.map(store, entities)))
     slots = reduce(DataFrame.union, [
         rows.where(F.col("batch_id") == batch_id).select("slot") for rows in arrived.values()])
     touched = slots.distinct().select(_neighbours().alias("slot")).distinct() \
-        .select("slot", _hour_of("slot", minutes))
+        .select("slot", _day_of("slot", minutes))
+    # As plain numbers, the bounds let the scan skip files of other times of the day.
+    first, last = slots.agg(F.coalesce(F.min("slot"), F.lit(0)),
+                            F.coalesce(F.max("slot"), F.lit(0))).first()
     near = {entity: rows.where(F.col("batch_id") <= batch_id)
-            .join(touched, ["hour", "slot"], "left_semi").drop("hour")
+            .where(F.col("slot").between(first - 1, last + 1))
+            .join(touched, ["day", "slot"], "left_semi").drop("day")
             .withColumnRenamed("batch_id", f"{entity}_batch") for entity, rows in arrived.items()}
     return _combine(near, minutes) \
         .where(F.greatest(*[f"{entity}_batch" for entity in entities]) == batch_id) \
