@@ -3,7 +3,8 @@
     python -m postpulse land --source DIR --topics ROOT [--prefix P] [--partitions N]
     python -m postpulse daily --topics ROOT --output DIR --run-date YYYY-MM-DD [--prefix P]
     python -m postpulse incremental --topics ROOT --output DIR --state DIR [--prefix P]
-    python -m postpulse ingest --source DIR --root DIR [--continuous]
+    python -m postpulse ingest --source DIR --root DIR [--continuous] [--table-format F]
+    python -m postpulse ingest --format F [--option KEY=VALUE ...] [--source PATH] --root DIR
 
 Spark settings come from ``spark-submit`` or the environment; the session
 must name ``spark.checkpoint.dir`` on shared storage for the stream jobs.
@@ -13,12 +14,14 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from postpulse.plans.batch import daily_batch_reports
 from postpulse.session import build_session
 from postpulse.sources.tables import read_raw
 from postpulse.sources.topics import land_topic_folders
 from postpulse.streaming.incremental import incremental_topic_load
-from postpulse.streaming.ingest import await_all, ingest_all, open_capture
+from postpulse.streaming.ingest import await_all, ingest_all, open_capture, open_stream
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -40,11 +43,17 @@ def main(argv: list[str] | None = None) -> None:
     inc.add_argument("--state", required=True)
     inc.add_argument("--prefix", default="posts")
     ingest = jobs.add_parser("ingest", help="ingest the three message streams")
-    ingest.add_argument("--source", required=True)
+    ingest.add_argument("--source", help="folder with captured messages, or the stream's path")
+    ingest.add_argument("--format", help="stream source to read instead of captured messages")
+    ingest.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                        help="option of the stream source, such as the stream's name")
+    ingest.add_argument("--table-format", default="parquet")
     ingest.add_argument("--root", required=True)
     ingest.add_argument("--continuous", action="store_true",
                         help="keep running on a one-minute trigger instead of draining once")
     args = parser.parse_args(argv)
+    if args.job == "ingest" and not (args.source or args.format):
+        parser.error("ingest needs --source or --format")
 
     spark = build_session(f"postpulse-{args.job}")
     if args.job == "land":
@@ -56,8 +65,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "incremental":
         incremental_topic_load(spark, args.topics, args.prefix, args.output, args.state).show()
     else:
-        started = ingest_all(lambda: open_capture(spark, args.source), args.root,
-                             available_now=not args.continuous)
+        def stream() -> DataFrame:
+            if args.format:
+                options = dict(option.split("=", 1) for option in args.option)
+                return open_stream(spark, args.source, args.format, options)
+            return open_capture(spark, args.source)
+
+        started = ingest_all(stream, args.root, available_now=not args.continuous,
+                             fmt=args.table_format)
         await_all(started)
 
 

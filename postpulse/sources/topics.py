@@ -73,10 +73,14 @@ def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
         .select("record.*")
 
 
-def load_topic(spark: SparkSession, root: str, prefix: str, entity: str) -> DataFrame:
-    """Read every partition folder of one topic with the declared raw schema."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(
-        topic_folder(root, prefix, entity))
+def load_topic(spark: SparkSession, root: str, prefix: str, entity: str,
+               partition: int | None = None) -> DataFrame:
+    """Read one topic with the declared raw schema: all its partition folders,
+    or only that of ``partition``."""
+    folder = topic_folder(root, prefix, entity)
+    if partition is not None:
+        folder = f"{folder}/partition={partition}"
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     return parse_lines(lines, entity)
 
 

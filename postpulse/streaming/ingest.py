@@ -29,7 +29,7 @@ ENTITY_ORDER = ["pin", "geo", "user"]
 ANY_AGE = "36500d"
 
 
-def open_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+def open_stream(spark: SparkSession, path: str | None, fmt: str = "parquet",
                 options: dict[str, str] | None = None, schema=STREAM_MESSAGES) -> DataFrame:
     """A streaming DataFrame of messages, read from the earliest record.
 
@@ -89,15 +89,18 @@ def start_append(df: DataFrame, path: str, checkpoint: str, table: str | None =
 
 
 def ingest_entity(stream: DataFrame, entity: str, path: str, checkpoint: str,
-                  table: str | None = None, available_now: bool = True) -> StreamingQuery:
+                  table: str | None = None, available_now: bool = True,
+                  fmt: str = "parquet") -> StreamingQuery:
     """Start one ingestion query: decode, clean and append one entity's messages."""
-    return start_append(clean_entity(stream, entity), path, checkpoint, table, available_now)
+    return start_append(clean_entity(stream, entity), path, checkpoint, table, available_now,
+                        fmt=fmt)
 
 
 def ingest_all(stream_factory, root: str, available_now: bool = True,
-               table_prefix: str | None = None) -> dict[str, tuple[StreamingQuery, str]]:
+               table_prefix: str | None = None,
+               fmt: str = "parquet") -> dict[str, tuple[StreamingQuery, str]]:
     """Start three independent ingestion queries, one per entity, each with
-    its own source, checkpoint and table under ``root``.
+    its own source, checkpoint and table (in the format ``fmt``) under ``root``.
 
     ``stream_factory()`` returns a fresh streaming DataFrame for each query,
     so one query failing or restarting does not affect the others.
@@ -107,7 +110,7 @@ def ingest_all(stream_factory, root: str, available_now: bool = True,
         path = f"{root}/tables/{entity}"
         table = f"{table_prefix}_{entity}" if table_prefix else None
         query = ingest_entity(stream_factory(), entity, path, f"{root}/checkpoints/{entity}",
-                              table, available_now)
+                              table, available_now, fmt)
         started[entity] = (query, path)
     return started
 

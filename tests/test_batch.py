@@ -96,3 +96,12 @@ def test_page_matches_brute_force_at_any_offset(spark, odd):
         page = page_by_position(posts, batch.PAGE_ORDER, offset, count).orderBy("position")
         got = [tuple(r)[1:] for r in page.collect()]
         assert got == [tuple(r) for r in everything[offset:offset + count]]
+
+
+def test_one_partition_of_a_topic_can_be_loaded(spark, odd, tmp_path):
+    land_topic_folders(spark, {"geo": read_raw(spark, odd, "geo")}, str(tmp_path), "t",
+                       partitions=3)
+    parts = [load_topic(spark, str(tmp_path), "t", "geo", partition).count()
+             for partition in range(3)]
+    assert sum(parts) == load_topic(spark, str(tmp_path), "t", "geo").count()
+    assert max(parts) < sum(parts)

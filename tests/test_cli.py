@@ -8,6 +8,10 @@ import sys
 
 import pytest
 
+from postpulse.__main__ import main
+from postpulse.sources.tables import read_stream_capture
+from postpulse.streaming.ingest import clean_entity
+
 
 @pytest.mark.parametrize("partitions", ["2"])
 def test_land_then_daily(sf0001, tmp_path, partitions):
@@ -24,3 +28,14 @@ def test_land_then_daily(sf0001, tmp_path, partitions):
     assert daily.returncode == 0, daily.stderr[-2000:]
     assert "median_followers_by_join_year_age_group" in daily.stdout
     assert sorted(os.listdir(out))[:3] == ["clean_geo", "clean_posts", "clean_users"]
+
+
+def test_ingest_reads_the_named_source_into_the_named_format(spark, odd, tmp_path):
+    capture = read_stream_capture(spark, odd)
+    capture.repartition(3).write.parquet(str(tmp_path / "capture"))
+    main(["ingest", "--format", "parquet", "--source", str(tmp_path / "capture"),
+          "--option", "maxFilesPerTrigger=2", "--root", str(tmp_path / "out"),
+          "--table-format", "orc"])
+    for entity in ("pin", "geo", "user"):
+        stored = spark.read.orc(str(tmp_path / "out" / "tables" / entity))
+        assert stored.count() == clean_entity(capture, entity).count() > 0
