@@ -30,8 +30,8 @@ def weighted_join(*sides: DataFrame, on: str = "ind", weight: str = WEIGHT) -> D
     """Inner-join weighted tables on ``on``; the result's weight is the product.
 
     Equivalent, as a bag of rows expanded by weight, to the inner join of the
-    unweighted tables. NULL keys never match. All sides are joined on the same
-    key, so Spark shuffles each side once and the joins share one partitioning.
+    unweighted tables. NULL keys never match. Each side is shuffled once to be
+    counted and once, already reduced, to be joined.
     """
     renamed = []
     for i, side in enumerate(sides):

@@ -12,6 +12,8 @@ source_dir)`` reads and cleans the raw tables of a source folder first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,9 +168,11 @@ def all_reports(posts: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str,
     and the distinct follower counts of the users.
     """
     places = geo.select("ind", "country", utc_year("timestamp").alias("post_year"))
-    by_place = materialize(category_counts(posts, places, ["country", "post_year"]))
-    top_posters = materialize(top_poster_by_country(posts, geo))
-    followers = materialize(_poster_user_tuples(posts, users, _FOLLOWER_TUPLE))
+    shared = [category_counts(posts, places, ["country", "post_year"]),
+              top_poster_by_country(posts, geo),
+              _poster_user_tuples(posts, users, _FOLLOWER_TUPLE)]
+    with ThreadPoolExecutor(len(shared)) as pool:
+        by_place, top_posters, followers = pool.map(materialize, shared)
 
     def most_posted_by(column: str, counts: DataFrame) -> DataFrame:
         return most_posted(counts.groupBy(column, "category").agg(
