@@ -7,11 +7,12 @@ share these windows in the same order. Texts that agree in a sketch are
 candidates. A banded alignment then counts the windows that both have in
 order; the pair is linked if these are enough of all their windows.
 
-Exact copies are grouped first and take part once. A group of texts that agree
-in a sketch isn't compared pair by pair, since it may hold a large part of the
-corpus: each of its texts is compared with a few hubs, which differ from one
-sketch to the next. A class needs only a chain of links, and a text meets up to
-a hundred others, so the work grows with the number of texts.
+Exact copies are grouped first and take part once. A class needs only a chain of
+links, so the texts that agree in a sketch are first aligned with a few hubs
+among them, which joins most of each class. Then every pair of candidates that
+is still in two classes is checked as well. Profiles, small counts of a text's
+windows, rule out pairs that can't be similar, and the others are aligned. So no
+similar pair of candidates is left in two classes.
 """
 
 from __future__ import annotations
@@ -34,12 +35,14 @@ from postpulse.sources.tables import read_table
 class SketchPlan:
     """Two texts of similarity s agree in one sketch with probability of about
     s ** minima; of ``sketches``, candidates share at least one. In each group of
-    candidates, twice ``hub_orders`` texts are compared with all others."""
+    candidates, twice ``hub_orders`` texts are aligned with all others first.
+    Larger groups are compared in blocks of about ``block_texts``."""
 
     window: int = 5
     minima: int = 6
     sketches: int = 32
     hub_orders: int = 2
+    block_texts: int = 1000
     similarity: float = 0.8
     seed: int = 42
 
@@ -65,9 +68,18 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
     return mixed
 
 
-def sketch_text(text: str, plan: SketchPlan) -> np.ndarray:
+def profile(hashes: np.ndarray) -> bytes:
+    """How many windows fall to each of 256 hash ranges, up to 255.
+
+    The profiles of two texts differ by no more than the number of windows that
+    only one of the texts has.
+    """
+    ranges = (hashes >> np.uint64(56)).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def sketch_windows(hashes: np.ndarray, plan: SketchPlan) -> np.ndarray:
     """One number per sketch; none for a text shorter than a window."""
-    hashes = window_hashes(text.encode().split(), plan.window)
     if not len(hashes):
         return np.empty(0, np.int64)
     factors = np.random.default_rng(plan.seed).integers(
@@ -133,15 +145,27 @@ def similar(a: str, b: str, plan: SketchPlan) -> bool:
     return aligned_windows(words_a, words_b, plan.window, most_edits) >= needed
 
 
+_SKETCH_ARROW = pa.struct([("sketches", pa.list_(pa.int64())), ("windows", pa.int32()),
+                           ("profile", pa.binary())])
+SKETCH = "struct<sketches:array<bigint>,windows:int,profile:binary>"
+
+
 def sketch_documents(docs: DataFrame, plan: SketchPlan, id_column: str, text: str) -> DataFrame:
-    """``id``, a digest of the text and its sketches, for every text that isn't null."""
+    """``id``, a digest of the text, its sketches, number of windows and profile,
+    for every text that isn't null."""
+    def sketch_text(text: str) -> dict:
+        hashes = window_hashes(text.encode().split(), plan.window)
+        return {"sketches": sketch_windows(hashes, plan), "windows": len(hashes),
+                "profile": profile(hashes)}
+
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([sketch_text(t.as_py(), plan) for t in texts], pa.list_(pa.int64()))
+            yield pa.array([sketch_text(t.as_py()) for t in texts], _SKETCH_ARROW)
 
     return docs.where(F.col(text).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.md5(text).alias("digest"),
-        F.arrow_udf(sketch, "array<bigint>")(F.col(text)).alias("sketches"))
+        F.arrow_udf(sketch, SKETCH).asNondeterministic()(F.col(text)).alias("sketch")) \
+        .select("id", "digest", "sketch.*")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, plan: SketchPlan) -> DataFrame:
@@ -155,6 +179,69 @@ def verified(pairs: DataFrame, texts: DataFrame, plan: SketchPlan) -> DataFrame:
     return both.where(F.arrow_udf(check, "boolean")("src_text", "dst_text")).select("src", "dst")
 
 
+def possible_pairs(component: np.ndarray, windows: np.ndarray, profiles: np.ndarray,
+                   plan: SketchPlan) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs in two components whose profiles allow them to be similar."""
+    first, second = [], []
+    allowed = (1 - plan.similarity) / (1 + plan.similarity)
+    for at in range(len(component) - 1):
+        others = at + 1 + np.flatnonzero(component[at + 1:] != component[at])
+        of_others = profiles[others]
+        differ = (np.maximum(of_others, profiles[at]) - np.minimum(of_others, profiles[at])) \
+            .sum(1, dtype=np.int64)
+        near = others[differ <= allowed * (windows[others] + windows[at]) + 1e-6]
+        first.append(np.full(len(near), at))
+        second.append(near)
+    return np.concatenate(first), np.concatenate(second)
+
+
+def pairs_apart(sketched: DataFrame, classes: DataFrame, plan: SketchPlan) -> DataFrame:
+    """All ``src``, ``dst`` pairs that agree in a sketch, are in two classes and may be similar."""
+    entries = bucket_entries(sketched.join(classes, "id"), "component")
+    mixed = entries.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low != high") \
+        .select("bucket", F.ceil(F.col("texts") / plan.block_texts).cast("int").alias("blocks"))
+    # Any two blocks of a large group meet in one cell.
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    cells = entries.join(mixed, "bucket").withColumn("block", block) \
+        .join(sketched.select("id", "windows", "profile"), "id") \
+        .withColumn("other", F.explode(F.expr(
+            "filter(sequence(0, blocks - 1), other -> other != block or blocks = 1)"))) \
+        .groupBy("bucket", F.least("block", "other").alias("low"),
+                 F.greatest("block", "other").alias("high")) \
+        .agg(F.collect_list(F.struct("id", "component", "windows", "profile")).alias("texts")) \
+        .where(F.size("texts") > 1)
+
+    def compare(cells: pa.Array) -> pa.Array:
+        texts = cells.flatten()
+        ids, component = texts.field("id"), texts.field("component").dictionary_encode().indices
+        component, windows = component.to_numpy(), texts.field("windows").to_numpy()
+        ends = np.cumsum([0, *cells.value_lengths().to_pylist()])
+        found = [np.empty((2, 0), np.int64)]
+        for start, end in zip(ends, ends[1:]):
+            rows = np.frombuffer(b"".join(texts.field("profile")[start:end].to_pylist()), np.uint8)
+            found.append(start + np.array(possible_pairs(
+                component[start:end], windows[start:end], rows.reshape(end - start, -1), plan),
+                np.int64))
+        first, second = np.concatenate(found, 1)
+        offsets = np.cumsum([pairs.shape[1] for pairs in found])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+            [ids.take(pa.array(first)), ids.take(pa.array(second))], ["a", "b"]))
+
+    kind = sketched.schema["id"].dataType.simpleString()
+    pairs = F.arrow_udf(compare, f"array<struct<a:{kind},b:{kind}>>").asNondeterministic()
+    return cells.select(F.explode(pairs("texts")).alias("pair")).select(
+        F.least("pair.a", "pair.b").alias("src"), F.greatest("pair.a", "pair.b").alias("dst")) \
+        .distinct()
+
+
+def bucket_entries(sketched: DataFrame, *others: str) -> DataFrame:
+    """One row for each text and sketch; the hash keeps positions apart."""
+    return sketched.select("id", *others, F.posexplode("sketches").alias("position", "value")) \
+        .select("id", *others, F.xxhash64("position", "value").alias("bucket"))
+
+
 def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``.
@@ -166,15 +253,19 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
     match exact copies only. Rows that share an id share a class. An empty
     table gives an empty result, and other columns are left out.
     """
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select("src").union(pairs.select("dst")).distinct().toDF("id")
+        texts = materialize(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+                            .where(F.col("text").isNotNull()).join(involved, "id", "left_semi"))
+        return materialize(verified(pairs, texts, plan))
+
     sketched = materialize(sketch_documents(docs, plan, id_column, text))
     firsts = sketched.groupBy("digest").agg(F.min("id").alias("first"))
     copies = materialize(sketched.select("id", "digest").join(firsts, "digest")
                          .select("id", "first").distinct())
     distinct = sketched.join(copies.where("id = first").select("id"), "id", "left_semi")
 
-    # One row for each text and sketch; the hash keeps positions apart.
-    entries = distinct.select("id", F.posexplode("sketches").alias("position", "value")) \
-        .select("id", F.xxhash64("position", "value").alias("bucket"))
+    entries = bucket_entries(distinct)
     orders = [F.xxhash64(F.lit(order), "id") for order in range(plan.hub_orders)]
     hubs = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.array(
         *(pick("id", order) for order in orders for pick in (F.min_by, F.max_by))).alias("hubs")) \
@@ -182,13 +273,20 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
     pairs = materialize(
         entries.join(hubs, "bucket").select("id", F.explode("hubs").alias("hub")).where("id != hub")
         .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct())
-    involved = pairs.select("src").union(pairs.select("dst")).distinct().toDF("id")
-    texts = materialize(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-                        .where(F.col("text").isNotNull()).join(involved, "id", "left_semi"))
-    links = materialize(verified(pairs, texts, plan))
+    links = similar_pairs(pairs)
     classes = connected_components(
         copies.select("id"), links.union(copies.where("id != first").select("first", "id")))
 
+    # What is still apart: check it all, then join the classes that new links connect.
+    of_src, of_dst = classes.toDF("src", "low"), classes.toDF("dst", "high")
+    bridges = materialize(similar_pairs(materialize(pairs_apart(distinct, classes, plan)))
+                          .join(of_src, "src").join(of_dst, "dst")
+                          .select(F.col("low").alias("src"), F.col("high").alias("dst")).distinct())
+    joined = connected_components(
+        bridges.select("src").union(bridges.select("dst")).toDF("id"), bridges)
+    classes = classes.join(joined.toDF("component", "whole"), "component", "left") \
+        .select("id", F.coalesce("whole", "component").alias("component"))
+
     return docs.select(F.col(id_column).alias("doc_id")).join(
         classes.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

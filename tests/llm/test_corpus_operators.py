@@ -141,6 +141,37 @@ def test_near_duplicates_form_classes(spark):
     assert got == expected
 
 
+def variants(n=160, size=300, edits=4, seed=5):
+    """Texts that differ from one base in a few words each."""
+    pick = random.Random(seed)
+    base = texts(1, size)[0].split()
+    found = []
+    for number in range(n):
+        words = list(base)
+        for at in pick.sample(range(size), edits):
+            words[at] = f"new{number}x{at}"
+        found.append(" ".join(words))
+    return found
+
+
+@pytest.mark.parametrize("block_texts", [30, 1000])
+def test_no_similar_candidates_stay_apart(spark, block_texts):
+    plan = order_minhash.SketchPlan(block_texts=block_texts)
+    family = variants()
+    sketches = [order_minhash.sketch_windows(
+        order_minhash.window_hashes(t.encode().split(), plan.window), plan) for t in family]
+    expected = list(range(len(family)))
+    for b in range(len(family)):
+        for a in range(b):
+            if (sketches[a] == sketches[b]).any() and order_minhash.similar(family[a], family[b], plan):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if label == high else label for label in expected]
+    got = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(
+        documents(spark, enumerate(family)), plan).collect()}
+    assert 1 < len(set(expected)) < len(family)
+    assert got == dict(enumerate(expected))
+
+
 def test_alignment_counts_shared_windows():
     a, b = list("abcdefghijklmnop"), list("abcdefghXjklmnop")
     assert order_minhash.aligned_windows(a, a, 5, 0) == 12
