@@ -3,8 +3,8 @@
 Prose compresses within a narrow band that widens with length. Text that
 repeats itself compresses far better, and encoded or random data hardly at
 all. A document is judged by its own ratio, against limits for its length, and
-by the ratios of its fixed-size chunks, which find a long bad part inside an
-otherwise good document.
+by the ratios of its chunks. Large chunks find text that repeats itself over a
+distance, small ones a bad part anywhere in an otherwise good document.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ class CompressionLimits:
 
     ``bands`` lists (bytes below which the band applies, lowest ratio, highest
     ratio) by length; short texts compress little whatever they hold. A
-    document also fails when more than ``max_bad_chunks`` of its whole chunks
-    of ``chunk_bytes`` have a ratio outside ``chunk_band``.
+    document also fails when more than ``max_bad_chunks`` of its bytes lie in
+    chunks with a bad ratio. ``chunks`` lists (bytes, lowest ratio, highest
+    ratio); each size is judged on its own.
     """
 
     bands: tuple[tuple[float, float, float], ...] = (
@@ -44,8 +45,7 @@ class CompressionLimits:
         (16384, 1.4, 4.5),
         (float("inf"), 1.4, 6.0),
     )
-    chunk_bytes: int = 2048
-    chunk_band: tuple[float, float] = (1.3, 4.0)
+    chunks: tuple[tuple[int, float, float], ...] = ((256, 1.13, 3.0), (2048, 1.3, 4.0))
     max_bad_chunks: float = 0.2
     level: int = 3
     min_words: int = 50
@@ -84,6 +84,21 @@ def compression_ratio(data: bytes, compressor: zstandard.ZstdCompressor) -> floa
     return len(data) / len(compressor.compress(data))
 
 
+def bad_share(data: bytes, size: int, low: float, high: float,
+              compressor: zstandard.ZstdCompressor) -> float:
+    """Share of the bytes in chunks with a ratio outside the limits.
+
+    The last chunk ends with the text and counts for the bytes that no other
+    chunk covers. A text below one chunk has none.
+    """
+    bad = 0
+    for end in range(size, len(data) + size, size) if len(data) >= size else ():
+        at = min(end, len(data)) - size
+        if not low <= compression_ratio(data[at:at + size], compressor) <= high:
+            bad += size - (end - size - at)
+    return bad / len(data) if bad else 0.0
+
+
 def judge_text(text: str | None, limits: CompressionLimits,
                compressor: zstandard.ZstdCompressor) -> dict:
     """Counts, ratios and the verdict of one text; a null text is an empty one."""
@@ -94,11 +109,7 @@ def judge_text(text: str | None, limits: CompressionLimits,
     failed = len(words) < limits.min_words \
         or 100 * repeats > limits.max_repeat_percent * len(words)
     ratio = compression_ratio(data, compressor) if data else 0.0
-    size = limits.chunk_bytes
-    chunks = [compression_ratio(data[at:at + size], compressor)
-              for at in range(0, len(data) - size + 1, size)]
-    low, high = limits.chunk_band
-    bad = sum(not low <= r <= high for r in chunks) / len(chunks) if chunks else 0.0
+    bad = max((bad_share(data, *chunk, compressor) for chunk in limits.chunks), default=0.0)
     lowest, highest = next((lo, hi) for below, lo, hi in limits.bands if len(data) < below)
     return {
         "n_words": len(words),
