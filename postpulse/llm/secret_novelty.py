@@ -3,16 +3,21 @@
 Three patterns find secrets of known form. A fourth kind has no form: a string
 near a word such as "credential" or "private" that nothing around it explains.
 Its novelty is the number of bytes it adds to a zstandard frame whose
-dictionary already holds common identifiers and the text around the string.
-Names, paths and repeated values cost a few bytes then; random strings cost
-nearly their full entropy.
+dictionary already holds common identifiers and the text around the string,
+compared with what random strings of its length and alphabet add. Copies of the
+string itself are left out of that text, so a secret that is repeated stays
+novel. Names made of words can be new as well; their letter pairs tell them from
+random strings.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -44,26 +49,76 @@ IDENTIFIERS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 0123456789abcdef "
     "xxxxxxxxxxxxxxxxxxxxxxxx 000000000000000000000000 changeme placeholder undefined null")
 
+#: What strings are made of, from few characters to many.
+ALPHABETS = (
+    string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_lowercase,
+    string.ascii_uppercase, string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.ascii_letters,
+    string.digits + string.ascii_letters + "+/_=-")
+
+#: Pairs of letters that are common in words.
+WORD_PAIRS = frozenset((
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve "
+    "co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no "
+    "ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts "
+    "mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo "
+    "sa ay ex ke ui do bu ag od ov tt cl rd ap up bo ue fr qu ey va lu au da ei").split())
+
 
 @dataclass(frozen=True)
 class NoveltyRule:
     """A candidate is looked for up to ``reach`` characters after a sensitive
     word, and measured against ``context`` characters on either side. It is
-    reported if it adds at least ``min_novelty`` bytes for each of its own."""
+    reported if it adds at least ``min_novelty`` of the bytes that a random
+    string adds."""
 
     reach: int = 60
     context: int = 400
     min_novelty: float = 0.9
 
 
-def novelty(candidate: str, context: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that ``candidate`` adds, per byte of its own."""
-    known = zstandard.ZstdCompressionDict(f"{identifiers}\n{context}".encode(),
-                                          dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=19, dict_data=known)
-    data = candidate.encode()
-    frame = len(compressor.compress(b""))
-    return (len(compressor.compress(data)) - frame) / len(data)
+def added_bytes(data: str, known: str) -> int:
+    """Compressed bytes that ``data`` adds to a frame that already holds ``known``."""
+    compressor = zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
+        known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    return len(compressor.compress(data.encode())) - len(compressor.compress(b""))
+
+
+@lru_cache(4096)
+def random_bytes(length: int, alphabet: str) -> int:
+    """Bytes that a random string adds, the least of a few."""
+    pick = random.Random(length)
+    return min(added_bytes("".join(pick.choices(alphabet, k=length)), IDENTIFIERS)
+               for _ in range(8))
+
+
+def novelty(candidate: str, context: str) -> float:
+    """Bytes that ``candidate`` adds, as a share of those of a random string."""
+    for part in candidate.split("="):  # a copy may have another name before it
+        if len(part) >= 8:
+            context = context.replace(part, "")
+    used = set(candidate)
+    alphabet = next(letters for letters in ALPHABETS if used.issubset(letters))
+    return added_bytes(candidate, f"{IDENTIFIERS}\n{context}") / random_bytes(len(candidate), alphabet)
+
+
+def made_of_words(candidate: str) -> bool:
+    """Whether most neighbours are letters, in pairs that are common in words."""
+    pairs = [a + b for a, b in zip(candidate.lower(), candidate[1:].lower())]
+    letters = [pair for pair in pairs if pair.isalpha()]
+    return 2 * len(letters) >= len(pairs) \
+        and sum(map(WORD_PAIRS.__contains__, letters)) >= 0.6 * len(letters)
+
+
+def surroundings(text: str, start: int, end: int, reach: int) -> str:
+    """The text on both sides, without strings that its ends would cut in two."""
+    first, last = max(0, start - reach), min(len(text), end + reach)
+    before, after = text[first:start], text[end:last]
+    if first and text[first - 1] in ALPHABETS[-1]:
+        before = before.lstrip(ALPHABETS[-1])
+    if last < len(text) and text[last] in ALPHABETS[-1]:
+        after = after.rstrip(ALPHABETS[-1])
+    return f"{before}\n{after}"
 
 
 def novel_spans(text: str, rule: NoveltyRule) -> Iterator[tuple[int, int]]:
@@ -76,9 +131,8 @@ def novel_spans(text: str, rule: NoveltyRule) -> Iterator[tuple[int, int]]:
             if start > word.end() + rule.reach:
                 break
             done = end
-            around = text[max(0, start - rule.context):start] + "\n" \
-                + text[end:end + rule.context]
-            if re.search(r"\d", found[0]) and novelty(found[0], around) >= rule.min_novelty:
+            if not made_of_words(found[0]) and novelty(
+                    found[0], surroundings(text, start, end, rule.context)) >= rule.min_novelty:
                 yield start, end
 
 
