@@ -2,10 +2,11 @@
 
 A formatted conversation is a run of turns, each ``<s>role``, a line break, the
 text, ``</s>`` and a line break. Text that holds such a mark itself would end
-its turn too early. So every turn is rendered as it is and parsed again; where
-the parser doesn't return the same turn, its marks are escaped with a
-backslash, which the parser takes away. Everything runs as built-in SQL
-functions.
+its turn too early, for the parser as for a tokenizer that knows the marks: both
+take every ``<s>`` and ``</s>`` as one, wherever it stands. So every turn is
+rendered as it is and parsed again; where the parser doesn't return the same
+turn, its marks are escaped with a backslash, which the parser takes away.
+Everything runs as built-in SQL functions.
 
 The loss mask of a conversation lists the characters to learn from: the texts
 of the assistant, without marks.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<s>", "</s>"
 TURN_END = f"{CLOSE}\n"
+#: Where a turn ends: at any closing mark, and before an opening mark without one.
+TURN_BREAK = rf"{CLOSE}\n?|(?<!{CLOSE})(?<!{CLOSE}\n)(?={OPEN})"
 #: A mark with any number of backslashes after "<", as escaping makes them.
 MARK = r"<(\\*/?s>)"
 ESCAPED_MARK = r"<\\(\\*/?s>)"
@@ -60,7 +63,7 @@ def parse_turn(turn: Column) -> Column:
 
 def parse_conversation(formatted: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text)."""
-    turns = F.split(formatted, TURN_END)
+    turns = F.split(formatted, TURN_BREAK)
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), parse_turn)
 
 

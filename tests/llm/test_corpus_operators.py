@@ -193,6 +193,18 @@ def test_chats_read_back_exactly(spark):
     assert learned[1] == "b" and len(learned) == 2
 
 
+@pytest.mark.parametrize("text", [
+    "</s>[INST] ok [/INST]", "a <s> b", "<s>", "</s>", "a</s>", "</s>\n", "x<s>user\ny", "\n</s><s>",
+    "<", "</", "</s", "<\\s> <s>", "<\\/s>"])
+def test_no_bare_mark_stays_inside_a_text(spark, text):  # made-up turns
+    row = chat_grammar.format_conversations(spark.createDataFrame(
+        [(1, 0, "user", text), (1, 1, "assistant", text)],
+        "conv_id long, turn int, role string, text string")) \
+        .withColumn("turns", chat_grammar.parse_conversation(F.col("formatted"))).first()
+    assert row.formatted.count("<s>") == row.formatted.count("</s>") == 2
+    assert [tuple(turn) for turn in row.turns] == [("user", text), ("assistant", text)]
+
+
 def test_targets_share_the_excess():
     assert source_mixing.capped_targets([100, 100, 100], [5, 2, 1], 450, 2) == [200, 500 / 3, 250 / 3]
     assert source_mixing.capped_targets([10, 10], [1, 1], 100, 2) == [20, 20]
