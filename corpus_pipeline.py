@@ -25,12 +25,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    classes = near_duplicates(docs)
-    if not classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti") \
-        .select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Groups depend on texts alone. Ids can be missing or repeated, so each row
+    gets a key of its own, stored so that it stays the same.
+    """
+    folder = new_work_folder(spark, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()) \
+        .write.option("compression", "zstd").parquet(folder)
+    keyed = spark.read.parquet(folder)
+    classes = near_duplicates(keyed, id_column="_row").toDF("_row", "class")
+    kept = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("class").agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    dropped = classes.select("_row").join(kept, "_row", "left_anti")
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

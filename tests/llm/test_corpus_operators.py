@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from postpulse.llm import (
     chat_grammar,
     katz_model,
@@ -141,6 +142,14 @@ def test_near_duplicates_form_classes(spark):
     assert got == expected
 
 
+def test_ids_do_not_decide_which_documents_are_dropped(spark):
+    a, b, c, d, e, f = texts(6, 100)
+    rows = [(None, a), (None, b), (7, c), (7, d), (9, e), (8, e), (None, e), (5, f), (5, f)]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(None, a), (None, b), (7, c), (7, d), (8, e), (5, f)])
+
+
 def variants(n=160, size=300, edits=4, seed=5):
     """Texts that differ from one base in a few words each."""
     pick = random.Random(seed)
