@@ -4,14 +4,18 @@ For each template, every window of the text with as many words is a possible
 match. Windows and templates are sets of word pairs; their MinHash values are
 compared in bands, so a window that differs in a few words still agrees with
 its template in some band. What agrees is verified exactly: the share of the
-template's word pairs that the window contains.
+template's word pairs that the window contains. Texts in which no window has
+enough word pairs of any template are passed over before that.
+
+Templates are the usual headers and opening passages of common licenses, and
+short notices built from their names.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,82 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Headers and opening passages, besides the notices above.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version")
+PASSAGES = (
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain "
+                   "a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no "
+             "event will the authors be held liable for any damages arising from the use of this "
+             "software"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization "
+                "obtaining a copy of the software and accompanying documentation covered by this "
+                "license"),
+)
+
+#: What licenses are called in short notices.
+TITLES = {
+    "MIT": ("MIT License", "Expat License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License",
+                   "Apache-2.0 License", "Apache License"),
+    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-clause BSD License",
+            "3-clause BSD License", "BSD-style License", "New BSD License", "Simplified BSD License"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL License"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0",
+                "GNU GPL v2", "GPLv2 License", "GPL v2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0",
+                "GNU GPL v3", "GPLv3 License", "GPL v3"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL",
+             "LGPL License"),
+    "AGPL-3.0": ("GNU Affero General Public License", "GNU AGPL", "AGPLv3 License"),
+    "MPL-2.0": ("Mozilla Public License", "Mozilla Public License 2.0", "MPL 2.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0",
+                "Eclipse Public License v. 2.0"),
+    "ISC": ("ISC License",),
+    "Zlib": ("zlib License",),
+    "BSL-1.0": ("Boost Software License", "Boost Software License, Version 1.0"),
+}
+SPDX_IDS = (
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "BSL-1.0",
+    "MPL-2.0", "EPL-2.0", "CC0-1.0", *(f"{kind}{end}" for kind in (
+        "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for end in ("", "-only", "-or-later")))
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def common_templates() -> tuple[tuple[str, str], ...]:
+    """(license, text) of all templates; a license can have many."""
+    found = [*NOTICES.items(), *PASSAGES]
+    for name, titles in TITLES.items():
+        for title in titles:
+            found += [(name, f"{start} the {title}") for start in (
+                "under", "licensed under", "released under", "distributed under", "terms of",
+                "under the terms of", "this work is licensed under")]
+    found += [(name, f"SPDX-License-Identifier: {name}") for name in SPDX_IDS]
+    for short, title in CREATIVE_COMMONS.items():
+        for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+            name = f"CC-{short}-{version}"
+            found += [(name, f"under a Creative Commons {title} {version} {scope} License"),
+                      (name, f"This work is licensed under a Creative Commons {title} {version} "
+                             f"{scope} License"),
+                      (name, f"under the Creative Commons {title} {version} License"),
+                      (name, f"under CC {short} {version}"), (name, f"under CC-{short}-{version}"),
+                      (name, f"SPDX-License-Identifier: {name}")]
+    return tuple(dict.fromkeys(found))
+
 
 @dataclass(frozen=True)
 class WindowPlan:
@@ -50,7 +130,7 @@ class WindowPlan:
     rows: int = 2
     containment: float = 0.8
     seed: int = 42
-    templates: Mapping[str, str] = field(default_factory=lambda: dict(NOTICES))
+    templates: tuple[tuple[str, str], ...] = common_templates()
 
 
 def plain(word: bytes) -> bytes:
@@ -87,16 +167,24 @@ class NoticeFinder:
     def __init__(self, plan: WindowPlan):
         self.plan, self.known = plan, {}
         self.by_size: dict[int, list] = {}
-        for name, text in plan.templates.items():
+        for name, text in plan.templates:
             pairs = pair_hashes(text.encode().split(), self.known)
             self.by_size.setdefault(len(pairs), []).append(
                 (name, set(pairs.tolist()), window_bands(pairs, len(pairs), plan)))
         self.longest = max(self.by_size, default=0) + 1
+        #: Least word pairs of a template in a window, by size, and where their hashes lie.
+        self.needed = {size: plan.containment * min(len(wanted) for _, wanted, _ in templates)
+                       for size, templates in self.by_size.items()}
+        self.in_templates = np.zeros(1 << 16, bool)
+        for templates in self.by_size.values():
+            for _, wanted, _ in templates:
+                self.in_templates[np.array(list(wanted), np.uint64) >> np.uint64(48)] = True
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """(name, start, end, containment) of each notice, in code points, by start.
 
-        Of overlapping windows for one template the best counts, then the first.
+        Of overlapping windows the one with the most word pairs of its template
+        counts, then the one that contains more of it, then the first.
         """
         words = (text or "").encode().split()
         if len(self.known) > 200_000:
@@ -105,18 +193,20 @@ class NoticeFinder:
         for start in range(0, len(words), SEGMENT):
             pairs = pair_hashes(words[start:start + SEGMENT + self.longest], self.known) \
                 if len(words) - start > 1 else np.empty(0, np.uint64)
+            hits = np.concatenate([[0], np.cumsum(self.in_templates[pairs >> np.uint64(48)])])
             for size, templates in self.by_size.items():
-                if size > len(pairs):
+                if size > len(pairs) or (hits[size:] - hits[:-size]).max() < self.needed[size]:
                     continue
                 bands = window_bands(pairs, size, self.plan)
                 for name, wanted, own in templates:
                     for at in np.flatnonzero((bands == own).any(0)).tolist():
-                        share = len(wanted.intersection(pairs[at:at + size].tolist())) / len(wanted)
+                        shared = len(wanted.intersection(pairs[at:at + size].tolist()))
+                        share = shared / len(wanted)
                         if share >= self.plan.containment:
-                            matches.add((name, -share, start + at, start + at + size))
+                            matches.add((-shared, -share, start + at, start + at + size, name))
         found, taken = [], set()
-        for match in sorted(matches):  # by name, best first
-            covered = {(match[0], word) for word in range(match[2], match[3] + 1)}
+        for match in sorted(matches):  # best first
+            covered = set(range(match[2], match[3] + 1))
             if not covered & taken:
                 found.append(match)
                 taken |= covered
@@ -124,7 +214,7 @@ class NoticeFinder:
             return []
         spans = [word.span() for word in WORD.finditer(text)]
         return sorted(((name, spans[first][0], spans[last][1], -share)
-                       for name, share, first, last in found), key=lambda m: (m[1], m[0]))
+                       for _, share, first, last, name in found), key=lambda m: (m[1], m[0]))
 
 
 _FOUND_ARROW = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()),
