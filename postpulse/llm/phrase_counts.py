@@ -8,6 +8,8 @@ leave no more than that. Summaries of different texts can be merged. A bucket's
 summary has more counters than its phrases divided by the threshold, so no
 counter loses as much as the threshold and no frequent phrase gets lost. A second
 pass counts the phrases that are left, exactly and as text.
+
+In both passes, what a block of texts has for a bucket travels as one packed row.
 """
 
 from __future__ import annotations
@@ -40,14 +42,14 @@ class PhrasePlan:
     """Phrases of 2 to ``longest`` words that occur ``fewest`` times or more; the
     first ``kept`` of each language stay. A phrase is dropped for a longer one that
     holds it and occurs ``absorbed`` percent as often. The other numbers bound
-    memory: text in a block and for each bucket, and phrases sent to all tasks at once."""
+    memory: text in a block, words for each bucket, and phrases sent to all tasks at once."""
 
     longest: int = 5
     fewest: int = 100
     kept: int = 2000
     absorbed: int = 100
     block_bytes: int = 8 << 20
-    bucket_bytes: int = 32 << 20
+    bucket_words: int = 8_000_000
     sent_phrases: int = 4_000_000
 
 
@@ -58,12 +60,12 @@ class Block:
         numbers = defaultdict(count().__next__)
         numbers[END]
         content = END.join([*texts, b""]).translate(PLAIN).replace(END, b" . ")
-        self.ids = np.array([0, *map(numbers.__getitem__, content.split())], np.int64)
+        self.ids = np.fromiter(map(numbers.__getitem__, [END, *content.split()]), np.int64)
         self.words = list(numbers)
         self.lang = lang
         ends = np.flatnonzero(self.ids == 0)
         #: Words from each place to the end of its piece.
-        self.left = ends[np.searchsorted(ends, np.arange(len(self.ids)))] - np.arange(len(self.ids))
+        self.left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(self.ids))
         self.hashes = np.fromiter(map(xxh3_64_intdigest, self.words), np.uint64, len(self.words))
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -127,10 +129,17 @@ class Summary:
         return self.keys[self.counts + self.lost >= fewest]
 
 
-def bucket_bits(texts: DataFrame, plan: PhrasePlan) -> int:
-    """The number of buckets is this power of two; it grows with the text."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(1, int(size // plan.bucket_bytes).bit_length())
+def count_words(texts: DataFrame) -> DataFrame:
+    """``lang`` and its number ``n`` of words."""
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plain = (text.as_py().translate(PLAIN).replace(END, b" ") for text in batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array((len(text.split()) for text in plain), pa.int64())],
+                names=["lang", "n"])
+
+    return texts.mapInArrow(count_texts, "lang string, n long") \
+        .groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def frequent_keys(texts: DataFrame, bits: int, plan: PhrasePlan) -> DataFrame:
@@ -163,8 +172,8 @@ def frequent_keys(texts: DataFrame, bits: int, plan: PhrasePlan) -> DataFrame:
 
 
 def count_phrases(texts: DataFrame, keys: np.ndarray, bits: int, plan: PhrasePlan) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``n`` of each block for phrases with one of
-    the sorted ``keys``; a phrase of no words stands for all words of its language."""
+    """``lang``, ``phrase`` and exact number ``n`` of the phrases that have one of the
+    sorted ``keys`` and are frequent."""
     sent = texts.sparkSession.sparkContext.broadcast(keys)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,33 +183,54 @@ def count_phrases(texts: DataFrame, keys: np.ndarray, bits: int, plan: PhrasePla
         marked = np.zeros(1 << 24, bool)
         marked[keys & few] = True
         for block in blocks_of(batches, plan.block_bytes):
-            phrase, words, n = [b""], [np.zeros(1, int)], [np.array([(block.ids > 0).sum()])]
+            found = defaultdict(lambda: ([], []))
             for size, places, mixed in block.phrases(plan.longest):
                 own = mixed >> np.uint64(32 - bits)
-                near = marked[own & few]
-                places = places[near][np.isin(own[near], keys)]
+                near = np.flatnonzero(marked[own & few])
+                near = near[np.append(keys, 0)[np.searchsorted(keys, own[near])] == own[near]]
+                places = places[near]
                 # Equal phrases get equal numbers, word by word, so hashes don't matter here.
                 number = block.ids[places]
                 for later in range(1, size):
                     number = np.unique(number * len(block.words) + block.ids[places + later],
                                        return_inverse=True)[1]
                 _, first, counts = np.unique(number, return_index=True, return_counts=True)
-                phrase += [b" ".join(map(block.words.__getitem__, block.ids[i:i + size]))
-                           for i in places[first]]
-                words.append(np.full(len(first), size))
-                n.append(counts)
+                words = [map(block.words.__getitem__, block.ids[places[first] + later].tolist())
+                         for later in range(size)]
+                buckets = (own[near[first]] >> np.uint64(32)).tolist()
+                for bucket, phrase, n in zip(buckets, map(b" ".join, zip(*words)), counts.tolist()):
+                    found[bucket][0].append(phrase)
+                    found[bucket][1].append(n)
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([block.lang] * len(phrase), pa.string()),
-                "phrase": pa.array(phrase, pa.binary()),
-                "words": pa.array(np.concatenate(words).astype(np.int32)),
-                "n": pa.array(np.concatenate(n).astype(np.int64))})
-
-    return texts.mapInArrow(count_blocks, "lang string, phrase binary, words int, n long")
+                "bucket": pa.array(list(found), pa.int64()),
+                "lang": pa.array([block.lang] * len(found), pa.string()),
+                "phrases": pa.array([zstandard.compress(END.join(phrases), 1)
+                                     for phrases, _ in found.values()], pa.binary()),
+                "counts": pa.array([pack(np.array(n)) for _, n in found.values()], pa.binary())})
 
-
-def frequent_phrases(texts: DataFrame, plan: PhrasePlan) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and exact number ``n`` of every frequent phrase."""
-    bits = bucket_bits(texts, plan)
+    def sum_up(rows: pa.Table) -> pa.Table:
+        totals = defaultdict(lambda: defaultdict(int))
+        for lang, phrases, counts in zip(*(rows[name] for name in ("lang", "phrases", "counts"))):
+            of_lang = totals[lang.as_py()]
+            phrases = zstandard.decompress(phrases.as_py()).split(END)
+            for phrase, n in zip(phrases, unpack(counts.as_py()).tolist()):
+                of_lang[phrase] += n
+        frequent = [(lang, phrase, n) for lang, of_lang in totals.items()
+                    for phrase, n in of_lang.items() if n >= plan.fewest]
+        columns = zip(*frequent) if frequent else ([], [], [])
+        return pa.table([pa.array(column, kind) for column, kind in
+                         zip(columns, (pa.string(), pa.binary(), pa.int64()))],
+                        names=["lang", "phrase", "n"])
+
+    return texts.mapInArrow(
+        count_blocks, "bucket long, lang string, phrases binary, counts binary") \
+        .groupBy("bucket").applyInArrow(sum_up, "lang string, phrase binary, n long")
+
+
+def frequent_phrases(texts: DataFrame, words: int, plan: PhrasePlan) -> DataFrame:
+    """``lang``, ``phrase``, its number of ``words`` and exact number ``n`` of every
+    frequent phrase of texts with so many words."""
+    bits = max(1, (words // plan.bucket_words).bit_length())  # 2 ** bits buckets
     found = materialize(frequent_keys(texts, bits, plan))
     passes = -(-(found.agg(F.sum("found")).first()[0] or 0) // plan.sent_phrases) or 1
     counted = []
@@ -210,10 +240,9 @@ def frequent_phrases(texts: DataFrame, plan: PhrasePlan) -> DataFrame:
                 for row in sorted(rows)]
         counted.append(count_phrases(texts, np.concatenate([np.empty(0, np.uint64), *keys]),
                                      bits, plan))
+    phrase = F.col("phrase").cast("string")
     return reduce(DataFrame.union, counted) \
-        .groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words") \
-        .agg((F.sum("n") / F.when(F.col("words") == 0, passes).otherwise(1)).cast("long").alias("n")) \
-        .where((F.col("n") >= plan.fewest) | (F.col("words") == 0))
+        .select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "n")
 
 
 def collocations(docs: DataFrame, plan: PhrasePlan = PhrasePlan(), text: str = "text",
@@ -232,11 +261,12 @@ def collocations(docs: DataFrame, plan: PhrasePlan = PhrasePlan(), text: str = "
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    counted = materialize(frequent_phrases(texts, plan))
+    totals = materialize(count_words(texts))
+    counted = materialize(frequent_phrases(texts, totals.agg(F.sum("n")).first()[0] or 0, plan))
     candidates = counted.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 
     def count_of(name: str) -> DataFrame:
-        return counted.where("words > 0").select("lang", F.col("phrase").alias(f"{name}_part"),
+        return counted.select("lang", F.col("phrase").alias(f"{name}_part"),
                                                  F.col("n").alias(name))
 
     split = F.split("phrase", " ")
@@ -245,7 +275,7 @@ def collocations(docs: DataFrame, plan: PhrasePlan = PhrasePlan(), text: str = "
         .withColumn("r_part", F.array_join(
             F.slice(split, F.col("k") + 1, F.col("words") - F.col("k")), " ")) \
         .join(count_of("l"), ["lang", "l_part"]).join(count_of("r"), ["lang", "r_part"]) \
-        .join(counted.where("words = 0").select("lang", F.col("n")), "lang")
+        .join(totals, "lang")
     # Whole numbers of up to 38 digits.
     score = F.expr("cast(1000 * cast(a as decimal(15, 0)) as decimal(19, 0)) "
                    "* cast(n as decimal(19, 0)) div (cast(l as decimal(19, 0)) * r)")

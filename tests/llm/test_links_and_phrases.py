@@ -171,7 +171,7 @@ def plain_phrases(rows, plan):
     return ranked
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 500, "bucket_bytes": 900,
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 500, "bucket_words": 200,
                                         "sent_phrases": 40}])
 def test_phrases_equal_brute_force(spark, sizes):
     pick = random.Random(8)
