@@ -8,8 +8,9 @@ candidates. A banded alignment then counts the windows that both have in
 order; the pair is linked if these are enough of all their windows.
 
 Exact copies are grouped first and take part once. A class needs only a chain of
-links, so the texts that agree in a sketch are first aligned with a few hubs
-among them, which joins most of each class. Then every pair of candidates that
+links. So in a few rounds, each text is aligned with one hub: a text that others
+share a sketch with too, and that is still in another class. This joins most of each
+class with about one alignment for each text. Then every pair of candidates that
 is still in two classes is checked as well. Profiles, small counts of a text's
 windows, rule out pairs that can't be similar, and the others are aligned. So no
 similar pair of candidates is left in two classes.
@@ -17,6 +18,7 @@ similar pair of candidates is left in two classes.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from postpulse.operators.graph import connected_components
+from postpulse.operators.spread_join import spread_join
 from postpulse.session import materialize
 from postpulse.sources.tables import read_table
 
@@ -34,14 +37,14 @@ from postpulse.sources.tables import read_table
 @dataclass(frozen=True)
 class SketchPlan:
     """Two texts of similarity s agree in one sketch with probability of about
-    s ** minima; of ``sketches``, candidates share at least one. In each group of
-    candidates, twice ``hub_orders`` texts are aligned with all others first.
-    Larger groups are compared in blocks of about ``block_texts``."""
+    s ** minima; of ``sketches``, candidates share at least one. There are
+    ``hub_rounds`` rounds of alignments with hubs before all other candidates are
+    compared, in blocks of about ``block_texts``."""
 
     window: int = 5
     minima: int = 6
     sketches: int = 32
-    hub_orders: int = 2
+    hub_rounds: int = 3
     block_texts: int = 1000
     similarity: float = 0.8
     seed: int = 42
@@ -130,6 +133,27 @@ def windows(words: list, size: int) -> zip:
     return zip(*(words[i:] for i in range(size)))
 
 
+def most_in_order(a: list, b: list, window: int) -> int:
+    """No alignment of ``a`` and ``b`` can match more windows than this.
+
+    Windows that ``b`` has once must match at growing places; the longest such run
+    is found by keeping the lowest end of a run of each length. Others all count.
+    """
+    places = {}
+    for place, of_b in enumerate(windows(b, window)):
+        places[of_b] = -1 if of_b in places else place
+    matched = [places[of_a] for of_a in windows(a, window) if of_a in places]
+    ends, others = [], 0
+    for place in matched:
+        if place < 0:
+            others += 1
+        elif not ends or place > ends[-1]:
+            ends.append(place)
+        else:
+            ends[bisect_left(ends, place)] = place
+    return len(ends) + others
+
+
 def similar(a: str, b: str, plan: SketchPlan) -> bool:
     """Whether the aligned windows are enough of all windows of both texts."""
     words_a, words_b = a.encode().split(), b.encode().split()
@@ -138,9 +162,7 @@ def similar(a: str, b: str, plan: SketchPlan) -> bool:
     most_edits = int(total - 2 * needed)
     if abs(len(words_a) - len(words_b)) > most_edits:
         return False
-    # No alignment can match more windows than both texts have at all.
-    of_b = set(windows(words_b, plan.window))
-    if sum(map(of_b.__contains__, windows(words_a, plan.window))) < needed:
+    if most_in_order(words_a, words_b, plan.window) < needed:
         return False
     return aligned_windows(words_a, words_b, plan.window, most_edits) >= needed
 
@@ -242,6 +264,36 @@ def bucket_entries(sketched: DataFrame, *others: str) -> DataFrame:
         .select("id", *others, F.xxhash64("position", "value").alias("bucket"))
 
 
+def hub_pairs(entries: DataFrame, classes: DataFrame, order: int) -> DataFrame:
+    """At most one ``src``, ``dst`` pair for each text: the text and its hub.
+
+    Every bucket has a hub, the first of its texts by a hash that depends on ``order``.
+    A text takes the first of the hubs of its buckets that is in another class.
+    """
+    placed = entries.join(classes, "id")
+    first = F.struct(F.xxhash64(F.lit(order), "id").alias("place"), "id", "component")
+    hubs = placed.groupBy("bucket").agg(
+        F.min(first).alias("hub"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low != high").select("bucket", "hub")
+    return placed.join(hubs, "bucket").where("component != hub.component") \
+        .groupBy("id").agg(F.min("hub").alias("hub")) \
+        .select(F.least("id", "hub.id").alias("src"), F.greatest("id", "hub.id").alias("dst")) \
+        .distinct()
+
+
+def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``id``, ``component``) after joining those that ``links`` connect."""
+    of_src, of_dst = classes.toDF("src", "low"), classes.toDF("dst", "high")
+    bridges = materialize(links.join(of_src, "src").join(of_dst, "dst").where("low != high")
+                          .select(F.col("low").alias("src"), F.col("high").alias("dst")).distinct())
+    if bridges.isEmpty():
+        return classes
+    joined = connected_components(
+        bridges.select("src").union(bridges.select("dst")).toDF("id"), bridges)
+    return materialize(classes.join(joined.toDF("component", "whole"), "component", "left")
+                       .select("id", F.coalesce("whole", "component").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``.
@@ -260,35 +312,31 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
         return materialize(verified(pairs, texts, plan))
 
     sketched = materialize(sketch_documents(docs, plan, id_column, text))
-    firsts = sketched.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = materialize(sketched.select("id", "digest").join(firsts, "digest")
+    firsts = materialize(sketched.groupBy("digest").agg(F.min("id").alias("first")))
+    # One text, and so one digest and one first id, may be that of a third of all rows.
+    copies = materialize(spread_join(sketched.select("id", "digest"), firsts, on="digest")
                          .select("id", "first").distinct())
     distinct = sketched.join(copies.where("id = first").select("id"), "id", "left_semi")
 
+    # Rows that share an id connect their texts.
+    shared = copies.groupBy("id").agg(F.min("first").alias("low"), F.max("first").alias("high")) \
+        .where("low != high").select("id", F.col("low").alias("src"))
+    classes = join_classes(copies.select(F.col("first").alias("id")).distinct()
+                           .withColumn("component", F.col("id")),
+                           copies.join(shared, "id").select("src", F.col("first").alias("dst")))
     entries = bucket_entries(distinct)
-    orders = [F.xxhash64(F.lit(order), "id") for order in range(plan.hub_orders)]
-    hubs = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.array(
-        *(pick("id", order) for order in orders for pick in (F.min_by, F.max_by))).alias("hubs")) \
-        .where("texts > 1")
-    pairs = materialize(
-        entries.join(hubs, "bucket").select("id", F.explode("hubs").alias("hub")).where("id != hub")
-        .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct())
-    links = similar_pairs(pairs)
-    classes = connected_components(
-        copies.select("id"), links.union(copies.where("id != first").select("first", "id")))
-
-    # What is still apart: check it all, then join the classes that new links connect.
-    of_src, of_dst = classes.toDF("src", "low"), classes.toDF("dst", "high")
-    bridges = materialize(similar_pairs(materialize(pairs_apart(distinct, classes, plan)))
-                          .join(of_src, "src").join(of_dst, "dst")
-                          .select(F.col("low").alias("src"), F.col("high").alias("dst")).distinct())
-    joined = connected_components(
-        bridges.select("src").union(bridges.select("dst")).toDF("id"), bridges)
-    classes = classes.join(joined.toDF("component", "whole"), "component", "left") \
-        .select("id", F.coalesce("whole", "component").alias("component"))
-
+    several = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    entries = materialize(entries.join(several, "bucket", "left_semi"))
+    for order in range(plan.hub_rounds):
+        pairs = materialize(hub_pairs(entries, classes, order))
+        classes = join_classes(classes, similar_pairs(pairs))
+    # What is still apart: check it all.
+    classes = join_classes(classes, similar_pairs(materialize(pairs_apart(distinct, classes, plan))))
+
+    named = spread_join(copies.groupBy("id").agg(F.min("first").alias("first")),
+                        classes.toDF("first", "component"), on="first").select("id", "component")
     return docs.select(F.col(id_column).alias("doc_id")).join(
-        classes.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        named.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
 from postpulse.sources.tables import read_table
@@ -188,18 +188,21 @@ def decoder_of(blob: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id",
-                     text: str = "text") -> DataFrame:
+                     text: str = "text", decoded: str | None = None) -> DataFrame:
     """Pieces of every text with their places in it.
 
     Returns one row per row of ``docs``: the id column, ``ids``, ``starts`` and
     ``ends`` (arrays of equal length; byte offsets into the UTF-8 text). Null
-    and empty texts have empty arrays; other columns are left out. The model
-    file is read by the caller's process alone.
+    and empty texts have empty arrays; other columns are left out. With
+    ``decoded``, a column of that name has the text that the ids stand for. The
+    model file is read by the caller's process alone.
     """
     blob = Path(model_path).read_bytes()
     schema = docs.select(id_column).schema
     for name in ("ids", "starts", "ends"):
         schema = schema.add(name, ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add(decoded, StringType())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(blob)
@@ -212,9 +215,13 @@ def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id"
                     ends = np.cumsum([0, *(len(ids) for ids, _, _ in done)], dtype=np.int32)
                     columns = [pa.ListArray.from_arrays(ends, np.concatenate(part).astype(np.int32))
                                for part in zip(*done)]
+                    if decoded:
+                        decode = decoder_of(blob).decode
+                        columns.append(pa.array((decode(ids.tolist()) for ids, _, _ in done),
+                                                pa.string(), size=len(done)))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(first, row - first), *columns],
-                        names=[id_column, "ids", "starts", "ends"])
+                        names=schema.names)
                     first, size, done = row, 0, []
 
     return docs.select(id_column, text).mapInArrow(encode, schema)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -181,6 +182,30 @@ def test_no_similar_candidates_stay_apart(spark, block_texts):
     assert got == dict(enumerate(expected))
 
 
+def test_classes_equal_brute_force_over_all_pairs(spark):
+    plan = order_minhash.SketchPlan()
+    pick = random.Random(9)
+    family = [v for seed in range(6) for v in variants(12, 120, pick.randint(1, 3), seed)]
+    expected = list(range(len(family)))
+    for b in range(len(family)):
+        for a in range(b):
+            if order_minhash.similar(family[a], family[b], plan):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if label == high else label for label in expected]
+    got = order_minhash.near_duplicates(documents(spark, enumerate(family)), plan).collect()
+    assert 6 <= len(set(expected)) < 40
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(expected))
+
+
+def test_long_texts_in_another_order_are_ruled_out_fast():
+    words = [f"w{i}" for i in range(100_000)]
+    moved = [*words[50_000:], *words[:50_000]]
+    assert order_minhash.most_in_order(words, moved, 5) == 49_996
+    began = time.monotonic()
+    assert not order_minhash.similar(" ".join(words), " ".join(moved), order_minhash.SketchPlan())
+    assert time.monotonic() - began < 10
+
+
 def test_alignment_counts_shared_windows():
     a, b = list("abcdefghijklmnop"), list("abcdefghXjklmnop")
     assert order_minhash.aligned_windows(a, a, 5, 0) == 12
