@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.compression_bands import judge_documents
 from postpulse.llm.order_minhash import near_duplicates
-from postpulse.llm.piece_spans import decode_ids, default_model, encode_documents
+from postpulse.llm.piece_spans import default_model, encode_documents
 from postpulse.llm.secret_novelty import find_secrets, redact_secrets
 from postpulse.llm.source_mixing import draw_mix
 from postpulse.session import new_work_folder
@@ -54,8 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and a digest of the text they decode to."""
-    encoded = encode_documents(docs, default_model())
-    return decode_ids(encoded, default_model()).select(
+    return encode_documents(docs, default_model(), decoded="decoded").select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
