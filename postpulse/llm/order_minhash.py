@@ -8,9 +8,9 @@ candidates. A banded alignment then counts the windows that both have in
 order; the pair is linked if these are enough of all their windows.
 
 Exact copies are grouped first and take part once. A class needs only a chain of
-links. So in a few rounds, each text is aligned with one hub: a text that others
-share a sketch with too, and that is still in another class. This joins most of each
-class with about one alignment for each text. Then every pair of candidates that
+links, so each text is first aligned with one hub: of all texts that agree with it
+in a sketch, the one that agrees with most others. Variants of a text are closer to
+it than to each other, so this joins most of each class. Then every pair of candidates that
 is still in two classes is checked as well. Profiles, small counts of a text's
 windows, rule out pairs that can't be similar, and the others are aligned. So no
 similar pair of candidates is left in two classes.
@@ -37,14 +37,12 @@ from postpulse.sources.tables import read_table
 @dataclass(frozen=True)
 class SketchPlan:
     """Two texts of similarity s agree in one sketch with probability of about
-    s ** minima; of ``sketches``, candidates share at least one. There are
-    ``hub_rounds`` rounds of alignments with hubs before all other candidates are
-    compared, in blocks of about ``block_texts``."""
+    s ** minima; of ``sketches``, candidates share at least one. Large groups of
+    candidates are compared in blocks of about ``block_texts``."""
 
     window: int = 5
     minima: int = 6
     sketches: int = 32
-    hub_rounds: int = 3
     block_texts: int = 1000
     similarity: float = 0.8
     seed: int = 42
@@ -264,19 +262,15 @@ def bucket_entries(sketched: DataFrame, *others: str) -> DataFrame:
         .select("id", *others, F.xxhash64("position", "value").alias("bucket"))
 
 
-def hub_pairs(entries: DataFrame, classes: DataFrame, order: int) -> DataFrame:
-    """At most one ``src``, ``dst`` pair for each text: the text and its hub.
-
-    Every bucket has a hub, the first of its texts by a hash that depends on ``order``.
-    A text takes the first of the hubs of its buckets that is in another class.
-    """
-    placed = entries.join(classes, "id")
-    first = F.struct(F.xxhash64(F.lit(order), "id").alias("place"), "id", "component")
-    hubs = placed.groupBy("bucket").agg(
-        F.min(first).alias("hub"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low != high").select("bucket", "hub")
-    return placed.join(hubs, "bucket").where("component != hub.component") \
-        .groupBy("id").agg(F.min("hub").alias("hub")) \
+def hub_pairs(entries: DataFrame) -> DataFrame:
+    """At most one ``src``, ``dst`` pair for each text: the text and its hub."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    crowded = materialize(entries.join(buckets, "bucket"))
+    agreeing = crowded.groupBy("id").agg((-F.sum("texts")).alias("place"))
+    hubs = crowded.join(agreeing, "id").groupBy("bucket") \
+        .agg(F.min(F.struct("place", "id")).alias("hub"))
+    return crowded.join(hubs, "bucket").groupBy("id").agg(F.min("hub").alias("hub")) \
+        .where("id != hub.id") \
         .select(F.least("id", "hub.id").alias("src"), F.greatest("id", "hub.id").alias("dst")) \
         .distinct()
 
@@ -324,12 +318,7 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
     classes = join_classes(copies.select(F.col("first").alias("id")).distinct()
                            .withColumn("component", F.col("id")),
                            copies.join(shared, "id").select("src", F.col("first").alias("dst")))
-    entries = bucket_entries(distinct)
-    several = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    entries = materialize(entries.join(several, "bucket", "left_semi"))
-    for order in range(plan.hub_rounds):
-        pairs = materialize(hub_pairs(entries, classes, order))
-        classes = join_classes(classes, similar_pairs(pairs))
+    classes = join_classes(classes, similar_pairs(materialize(hub_pairs(bucket_entries(distinct)))))
     # What is still apart: check it all.
     classes = join_classes(classes, similar_pairs(materialize(pairs_apart(distinct, classes, plan))))
 
