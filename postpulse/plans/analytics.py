@@ -296,6 +296,28 @@ def poster_category_affinity(posts: DataFrame) -> DataFrame:
         (F.col("_top.posts") / F.col("_total")).alias("main_share"))
 
 
+def trending_tags_by_month(posts: DataFrame, geo: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each month whose use grew most over the month before.
+
+    Use is counted in distinct events, so repeated sends don't matter. The earliest
+    month has nothing to compare with and is left out.
+    """
+    tags = posts.select("ind", F.explode(split_tags("tag_list")).alias("tag")).distinct()
+    month = F.trunc(utc_wall_clock("timestamp"), "month").alias("month")
+    months = geo.where(F.col("timestamp").isNotNull()).select("ind", month).distinct()
+    uses = materialize(tags.join(months, "ind").groupBy("month", "tag")
+                       .agg(F.count("*").alias("uses")))
+    before = uses.select(F.add_months("month", 1).alias("month"), "tag",
+                         F.col("uses").alias("previous_uses"))
+    growing = uses.where(F.col("month") > uses.select(F.min("month")).scalar()) \
+        .join(before, ["month", "tag"], "left") \
+        .withColumn("previous_uses", F.coalesce("previous_uses", F.lit(0))) \
+        .withColumn("growth", F.col("uses") - F.col("previous_uses")).where("growth > 0")
+    order = [("growth", "desc", "last"), ("uses", "desc", "last"), ("tag", "asc", "last")]
+    return top_k_per_group(growing, ["month"], order, k).select(
+        "month", "rank", "tag", "uses", "previous_uses", "growth")
+
+
 # Runners over a source folder of raw tables ---------------------------------
 
 def run_category_counts_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,3 +426,8 @@ def run_posting_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_poster_category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     posts, _, _ = load_clean(spark, source_dir)
     return poster_category_affinity(posts)
+
+
+def run_trending_tags_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    posts, geo, _ = load_clean(spark, source_dir)
+    return trending_tags_by_month(posts, geo)

@@ -6,7 +6,9 @@ statement over the raw tables ``pin_posts``, ``geo_points``,
 ``user_records`` and ``stream_messages``. A query whose file starts with
 ``-- source: stream`` sees the cleaned tables built from the decoded stream
 messages instead (``stream_tables.sql``), with each clean row carrying its
-message's ``sequence_number`` and ``arrival``. The tests compare each Spark
+message's ``sequence_number`` and ``arrival``. One that starts with
+``-- source: both`` sees the landed tables under their names and the streamed ones
+as ``streamed_posts``, ``streamed_geo`` and ``streamed_users``. The tests compare each Spark
 job with its reference query.
 """
 
@@ -17,6 +19,7 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 _PRELUDES = {"clean_tables", "stream_tables"}
 _STREAM_MARK = "-- source: stream"
+_BOTH_MARK = "-- source: both"
 _RAW_TABLES = {"pin_posts": "stream_pin", "geo_points": "stream_geo",
                "user_records": "stream_user"}
 
@@ -48,11 +51,19 @@ def _prelude(stream: bool) -> str:
     return (_HERE / "stream_tables.sql").read_text() + clean
 
 
+def _both_preludes() -> str:
+    streamed = _prelude(stream=True)
+    for name in ("clean_posts", "clean_geo", "clean_users", "user_groups"):
+        streamed = streamed.replace(name, f"streamed_{name.removeprefix('clean_')}")
+    return f"{streamed},\n{_prelude(stream=False)}"
+
+
 def reference_sql(name: str) -> str:
     """One DuckDB statement computing ``name`` from the raw tables."""
     body = _body(name)
-    stream = body.startswith(_STREAM_MARK)
-    return f"WITH {_prelude(stream)}\nSELECT * FROM (\n{body}\n) AS result"
+    prelude = _both_preludes() if body.startswith(_BOTH_MARK) \
+        else _prelude(body.startswith(_STREAM_MARK))
+    return f"WITH {prelude}\nSELECT * FROM (\n{body}\n) AS result"
 
 
 def report_counts_sql(stream: bool, with_clean_tables: bool, label: str) -> str:

@@ -7,7 +7,7 @@ are kept as JSON null and timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
@@ -89,8 +89,12 @@ def json_object(text: Column) -> Column:
     """The JSON object that is all of ``text``, as a variant; NULL for anything else.
 
     A parser stops after the first value and ignores what follows. Inside
-    brackets, and inside braces, text after the object is an error.
+    brackets, and inside braces, text after the object is an error. If a key
+    occurs twice in an object, its last value counts.
     """
+    session = SparkSession.getActiveSession()
+    if session is not None:  # the parser takes this setting from the session
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit("}")))
     record = F.try_variant_get(listed, "$[0]", "variant")

@@ -207,7 +207,7 @@ def upsert_latest_posts(stream: DataFrame, target: str, checkpoint: str,
             merged = new
             stored = read_if_present(batch.sparkSession, target)
             if stored is not None:
-                current = _newest_versions(stored.where(
+                current = newest_versions(stored.where(
                     F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)))
                 merged = latest_posts(current.unionByName(new))
             write_batch(merged, target, batch_id, ["bucket"])
@@ -217,7 +217,7 @@ def upsert_latest_posts(stream: DataFrame, target: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def _newest_versions(stored: DataFrame) -> DataFrame:
+def newest_versions(stored: DataFrame) -> DataFrame:
     """The rows of each bucket's newest version."""
     newest = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
     return stored.join(newest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
@@ -228,7 +228,7 @@ def read_latest_posts(spark: SparkSession, target: str) -> DataFrame | None:
     stored = read_if_present(spark, target)
     if stored is None:
         return None
-    return _newest_versions(stored).drop("bucket")
+    return newest_versions(stored).drop("bucket")
 
 
 # Stream joins ------------------------------------------------------------------

@@ -11,7 +11,7 @@ import duckdb
 
 from postpulse.plans.sql import reference_sql
 
-TABLES = ["pin_posts", "geo_points", "user_records", "stream_messages"]
+TABLES = ["pin_posts", "geo_points", "user_records", "stream_messages", "stream_deliveries"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

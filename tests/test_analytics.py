@@ -29,6 +29,7 @@ RUNNERS = {
     "enriched_events": analytics.run_enriched_events,
     "posting_hour_profile": analytics.run_posting_hour_profile,
     "poster_category_affinity": analytics.run_poster_category_affinity,
+    "trending_tags_by_month": analytics.run_trending_tags_by_month,
 }
 
 
