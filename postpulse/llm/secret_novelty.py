@@ -15,9 +15,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -38,7 +40,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE_WORDS = ("passw", "secret", "token", "apikey", "api_key", "api-key", "api key",
                    "private", "credential", "authorization", "bearer", "signature")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 
 #: Identifiers and settings that are common in code, for the dictionary.
 IDENTIFIERS = (
@@ -123,16 +126,22 @@ def surroundings(text: str, start: int, end: int, reach: int) -> str:
 
 def novel_spans(text: str, rule: NoveltyRule) -> Iterator[tuple[int, int]]:
     """Strings after a sensitive word that their surroundings don't explain."""
+    runs = [found.span() for found in CANDIDATE.finditer(text)]
+    ends = [end for _, end in runs]
     done = 0
     for word in SENSITIVE.finditer(text):
-        # From the word's end; a string that began before it is not cut in two.
-        for found in CANDIDATE.finditer(text, max(done, word.end())):
-            start, end = found.span()
+        # Strings that end after the word; one that began before it counts from there.
+        first = max(done, word.end())
+        for place in range(bisect_right(ends, first), len(runs)):
+            start, end = max(runs[place][0], first), ends[place]
             if start > word.end() + rule.reach:
                 break
+            candidate = text[start:end]
+            if len(candidate) < SHORTEST:
+                continue
             done = end
-            if not made_of_words(found[0]) and novelty(
-                    found[0], surroundings(text, start, end, rule.context)) >= rule.min_novelty:
+            if not made_of_words(candidate) and novelty(
+                    candidate, surroundings(text, start, end, rule.context)) >= rule.min_novelty:
                 yield start, end
 
 
@@ -149,9 +158,11 @@ def find_spans(text: str | None, rule: NoveltyRule = NoveltyRule()) -> list[tupl
     lower = text.lower()
     if any(word in lower for word in SENSITIVE_WORDS):  # else neither kind can occur
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known = list(spans)
+        known = sorted((start, end) for _, start, end in spans)
+        starts = [start for start, _ in known]
+        reached = [0, *accumulate((end for _, end in known), max)]
         spans += [("novel", start, end) for start, end in novel_spans(text, rule)
-                  if not any(s < end and start < e for _, s, e in known)]
+                  if reached[bisect_left(starts, end)] <= start]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -176,27 +187,24 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets",
     return docs.withColumn(into, F.arrow_udf(scan, SPANS).asNondeterministic()(F.col(text)))
 
 
-def redact(text: str | None, spans: list[dict] | None, mask: str = "[redacted]") -> str | None:
-    """``text`` with every span, or run of overlapping spans, replaced."""
-    if not text or not spans:
-        return text
-    parts, at = [], 0
-    for span in spans:  # by start
-        if span["start"] >= at:
-            parts += [text[at:span["start"]], mask]
-        at = max(at, span["end"])
-    return "".join([*parts, text[at:]])
-
-
 def redact_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets",
                    mask: str = "[redacted]") -> DataFrame:
-    """``docs`` with the spans that :func:`find_secrets` found masked in the text."""
-    def apply(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((redact(t.as_py(), s.as_py(), mask) for t, s in zip(texts, spans)),
-                        pa.string(), size=len(texts))
+    """``docs`` with the spans that :func:`find_secrets` found masked in the text.
 
-    return docs.withColumn(text, F.when(F.size(secrets) > 0, F.arrow_udf(apply, "string")(
-        F.col(text), F.col(secrets))).otherwise(F.col(text)))
+    A run of overlapping spans gets one mask.
+    """
+    content = F.col(text)
+
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(content, done.at + 1, span.start - done.at)
+        return F.struct(F.greatest(done.at, span.end).alias("at"), F.when(
+            span.start >= done.at, F.concat(done.masked, before, F.lit(mask)))
+            .otherwise(done.masked).alias("masked"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("masked"))
+    masked = F.aggregate(secrets, start, add, lambda done: F.concat(
+        done.masked, F.substring(content, done.at + 1, F.char_length(content))))
+    return docs.withColumn(text, F.when(F.size(secrets) > 0, masked).otherwise(content))
 
 
 def joined(spans: Column) -> Column:

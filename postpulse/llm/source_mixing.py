@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,9 +80,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sizes = [row[1] for row in totals]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))],
                              share * sum(sizes), max_epochs)
-    budgets = spark.createDataFrame(
-        [(row[0], row[1], target) for row, target in zip(totals, targets)],
-        "budget_source string, source_size long, target double")
+    budgets = spark.createDataFrame(pa.table({  # needs no Python workers
+        "budget_source": pa.array([row[0] for row in totals], pa.string()),
+        "source_size": pa.array(sizes, pa.int64()), "target": pa.array(targets, pa.float64())}))
 
     earlier = Window.partitionBy("source").orderBy("slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
