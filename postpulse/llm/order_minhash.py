@@ -215,9 +215,10 @@ def possible_pairs(component: np.ndarray, windows: np.ndarray, profiles: np.ndar
     return np.concatenate(first), np.concatenate(second)
 
 
-def pairs_apart(sketched: DataFrame, classes: DataFrame, plan: SketchPlan) -> DataFrame:
+def pairs_apart(crowded: DataFrame, sketched: DataFrame, classes: DataFrame,
+                plan: SketchPlan) -> DataFrame:
     """All ``src``, ``dst`` pairs that agree in a sketch, are in two classes and may be similar."""
-    entries = bucket_entries(sketched.join(classes, "id"), "component")
+    entries = crowded.select("id", "bucket").join(classes, "id")
     mixed = entries.groupBy("bucket").agg(
         F.count("*").alias("texts"), F.min("component").alias("low"),
         F.max("component").alias("high")).where("low != high") \
@@ -256,16 +257,16 @@ def pairs_apart(sketched: DataFrame, classes: DataFrame, plan: SketchPlan) -> Da
         .distinct()
 
 
-def bucket_entries(sketched: DataFrame, *others: str) -> DataFrame:
-    """One row for each text and sketch; the hash keeps positions apart."""
-    return sketched.select("id", *others, F.posexplode("sketches").alias("position", "value")) \
-        .select("id", *others, F.xxhash64("position", "value").alias("bucket"))
+def crowded_buckets(sketched: DataFrame) -> DataFrame:
+    """``id`` and ``bucket`` of texts that agree in a sketch, and how many ``texts`` do."""
+    entries = sketched.select("id", F.posexplode("sketches").alias("position", "value")) \
+        .select("id", F.xxhash64("position", "value").alias("bucket"))  # keeps positions apart
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    return entries.join(buckets, "bucket")
 
 
-def hub_pairs(entries: DataFrame) -> DataFrame:
+def hub_pairs(crowded: DataFrame) -> DataFrame:
     """At most one ``src``, ``dst`` pair for each text: the text and its hub."""
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    crowded = materialize(entries.join(buckets, "bucket"))
     agreeing = crowded.groupBy("id").agg((-F.sum("texts")).alias("place"))
     hubs = crowded.join(agreeing, "id").groupBy("bucket") \
         .agg(F.min(F.struct("place", "id")).alias("hub"))
@@ -318,9 +319,11 @@ def near_duplicates(docs: DataFrame, plan: SketchPlan = SketchPlan(), id_column:
     classes = join_classes(copies.select(F.col("first").alias("id")).distinct()
                            .withColumn("component", F.col("id")),
                            copies.join(shared, "id").select("src", F.col("first").alias("dst")))
-    classes = join_classes(classes, similar_pairs(materialize(hub_pairs(bucket_entries(distinct)))))
+    crowded = materialize(crowded_buckets(distinct))
+    classes = join_classes(classes, similar_pairs(materialize(hub_pairs(crowded))))
     # What is still apart: check it all.
-    classes = join_classes(classes, similar_pairs(materialize(pairs_apart(distinct, classes, plan))))
+    apart = materialize(pairs_apart(crowded, distinct, classes, plan))
+    classes = join_classes(classes, similar_pairs(apart))
 
     named = spread_join(copies.groupBy("id").agg(F.min("first").alias("first")),
                         classes.toDF("first", "component"), on="first").select("id", "component")
