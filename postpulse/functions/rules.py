@@ -6,6 +6,8 @@ generation on the executors; none needs Python at run time.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,10 +108,11 @@ def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """A timestamp shifted so that the session time zone shows its UTC wall
-    clock; calendar fields taken from it (year, month, hour) are UTC fields
-    whatever the session time zone is. Unchanged in a UTC session."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+    """The UTC wall clock of a timestamp, as a timestamp without time zone. Calendar
+    fields taken from it (year, month, hour) are UTC fields whatever the session time
+    zone is, also in an hour that daylight saving skips there."""
+    since_1970 = F.make_dt_interval(secs=_col(ts).cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
 
 
 def join_names(first: Column | str, last: Column | str) -> Column:
@@ -164,17 +167,18 @@ def utc_year(ts: Column | str) -> Column:
 
 
 def pair_coordinates_udf():
-    """:func:`pair_coordinates` as an Arrow-batched Python UDF.
+    """:func:`pair_coordinates` as a Python function of whole Arrow batches.
 
     Kept for callers that register Python functions; the built-in
     :func:`pair_coordinates` is the fast path and gives the same values.
     The function is defined here so that it travels to the Python workers
     with the task, without the package installed on the executors.
     """
-    from pyspark.sql.types import ArrayType, DoubleType
-
-    def pair(latitude, longitude):
-        return [None if latitude is None else float(latitude),
-                None if longitude is None else float(longitude)]
-
-    return F.udf(pair, ArrayType(DoubleType()), useArrow=True)
+    def pair(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+        rows = len(latitude)
+        values = pa.concat_arrays([latitude.cast(pa.float64()), longitude.cast(pa.float64())])
+        in_pairs = np.arange(2 * rows).reshape(2, rows).T.ravel()
+        starts = pa.array(np.arange(0, 2 * rows + 1, 2), pa.int32())
+        return pa.ListArray.from_arrays(starts, values.take(pa.array(in_pairs)))
+
+    return F.arrow_udf(pair, "array<double>")

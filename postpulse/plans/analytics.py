@@ -303,7 +303,7 @@ def trending_tags_by_month(posts: DataFrame, geo: DataFrame, k: int = 10) -> Dat
     month has nothing to compare with and is left out.
     """
     tags = posts.select("ind", F.explode(split_tags("tag_list")).alias("tag")).distinct()
-    month = F.trunc(utc_wall_clock("timestamp"), "month").alias("month")
+    month = F.trunc(F.to_date(utc_wall_clock("timestamp")), "month").alias("month")
     months = geo.where(F.col("timestamp").isNotNull()).select("ind", month).distinct()
     uses = materialize(tags.join(months, "ind").groupBy("month", "tag")
                        .agg(F.count("*").alias("uses")))

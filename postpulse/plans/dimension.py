@@ -1,16 +1,17 @@
 """A poster dimension table kept current by merging batches of posts.
 
-The table is stored as numbered versions (``version=<n>`` folders), and a
-merge reads the newest version, combines it with the batch and writes the
-next version, so a reader never sees a half-written table and a failed merge
-leaves the previous version in place. Two parts are stored:
-
-* ``posters``: per poster name, the follower count seen at the latest post
-  time (ties to the larger count) and that time;
-* ``members``: the distinct (poster name, ind) pairs behind the post counts.
-
-Both parts combine by max and set union, so merging batches in any order, or
-the same batch twice, gives the same table as one merge of everything.
+Two tables are stored:
+
+* ``posters``: a row for each poster name with the follower count seen at the latest post
+  time (ties to the larger count), that time, and the number of posts;
+* ``members``: the distinct (poster name, ind) pairs behind it, each with its latest
+  time and count.
+
+Both are split into buckets by a hash of the name. A merge reads and rewrites only the
+buckets that its batch touches, as new versions, so a reader never sees a half-written one.
+Members combine by maximum and set union, and posters are worked out from them; so merging
+batches in any order, or the same batch twice, gives the same table as one merge of
+everything, and a merge that stopped half-way is simply run again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from postpulse.plans.reports import load_clean
 from postpulse.session import new_work_folder
 from postpulse.sources.sinks import read_if_present
+from postpulse.streaming.stateful import newest_versions, write_batch
+
+BUCKETS = 256
 
 
 def poster_observations(posts: DataFrame, geo: DataFrame) -> DataFrame:
@@ -32,56 +36,40 @@ def poster_observations(posts: DataFrame, geo: DataFrame) -> DataFrame:
     return p.join(g, "ind")
 
 
-def _latest_version(spark: SparkSession, target: str) -> int | None:
-    posters = read_if_present(spark, f"{target}/posters")
-    if posters is None:
-        return None
-    return posters.agg(F.max("version")).first()[0]
-
-
-def _latest(observations: DataFrame) -> DataFrame:
-    best = F.max(F.struct(F.col("timestamp").alias("t"), F.col("follower_count").alias("c")))
-    return observations.groupBy("poster_name").agg(best.alias("_b")).select(
-        "poster_name", F.col("_b.c").alias("follower_count"), F.col("_b.t").alias("last_seen"))
-
-
-def merge_posters(spark: SparkSession, observations: DataFrame, target: str) -> int:
-    """Merge a batch of poster observations into the table at ``target`` and
-    return the new version number."""
-    version = _latest_version(spark, target)
-    batch_latest = _latest(observations)
-    batch_members = observations.select("poster_name", "ind").distinct()
-    if version is None:
-        posters, members, new_version = batch_latest, batch_members, 0
-    else:
-        old_posters = spark.read.parquet(f"{target}/posters") \
-            .where(F.col("version") == version).drop("version")
-        old_members = spark.read.parquet(f"{target}/members") \
-            .where(F.col("version") == version).drop("version")
-        both = old_posters.select("poster_name", "follower_count",
-                                  F.col("last_seen").alias("timestamp")) \
-            .unionByName(batch_latest.select("poster_name", "follower_count",
-                                             F.col("last_seen").alias("timestamp")))
-        posters = _latest(both)
-        members = old_members.unionByName(batch_members).distinct()
-        new_version = version + 1
-    # posters is written last: its newest version marks a finished merge, and
-    # a merge that stopped half-way is redone by replacing its own version
-    for name, df in (("members", members), ("posters", posters)):
-        df.withColumn("version", F.lit(new_version)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("version").parquet(f"{target}/{name}")
-    return new_version
+def _latest() -> list:
+    """The latest time and the largest count at that time."""
+    best = F.max(F.struct("last_seen", "follower_count"))
+    return [best["follower_count"].alias("follower_count"), best["last_seen"].alias("last_seen")]
+
+
+def merge_posters(spark: SparkSession, observations: DataFrame, target: str,
+                  buckets: int = BUCKETS) -> None:
+    """Merge a batch of poster observations into the tables at ``target``."""
+    bucket = F.pmod(F.xxhash64("poster_name"), F.lit(buckets)).cast("int").alias("bucket")
+    new = observations.withColumnRenamed("timestamp", "last_seen") \
+        .groupBy("poster_name", "ind").agg(*_latest()).select("*", bucket).persist()
+    touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+    if touched:
+        version, members = 0, new
+        stored = read_if_present(spark, f"{target}/members")
+        if stored is not None:
+            version = stored.agg(F.max("batch_id")).first()[0] + 1
+            old = newest_versions(stored.where(F.col("bucket").isin(touched)))
+            members = old.unionByName(new).groupBy("bucket", "poster_name", "ind").agg(*_latest())
+        write_batch(members, f"{target}/members", version, ["bucket"])
+        merged = spark.read.parquet(f"{target}/members").where(F.col("batch_id") == version)
+        write_batch(merged.groupBy("bucket", "poster_name").agg(
+            *_latest(), F.count("*").alias("posts")), f"{target}/posters", version, ["bucket"])
+    new.unpersist()
 
 
 def read_posters(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of the poster table with each poster's post count."""
-    version = _latest_version(spark, target)
-    posters = spark.read.parquet(f"{target}/posters").where(F.col("version") == version)
-    counts = spark.read.parquet(f"{target}/members").where(F.col("version") == version) \
-        .groupBy("poster_name").agg(F.count(F.lit(1)).alias("posts"))
-    return posters.join(counts, "poster_name").select(
-        "poster_name", "follower_count", "last_seen", "posts")
+    """The poster table as of the last merge."""
+    stored = read_if_present(spark, f"{target}/posters")
+    if stored is None:
+        return spark.createDataFrame([], "poster_name string, follower_count int, "
+                                         "last_seen timestamp, posts bigint")
+    return newest_versions(stored).select("poster_name", "follower_count", "last_seen", "posts")
 
 
 def run_upsert_poster_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,11 +33,11 @@ def store_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
             written.result()
 
 
-def read_if_present(spark, path: str) -> DataFrame | None:
+def read_if_present(spark, path: str, **options: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when no rows were stored there
     yet: no folder, or one without files. Any other read error (a broken schema, say) is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

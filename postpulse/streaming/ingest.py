@@ -90,15 +90,17 @@ def start_append(df: DataFrame, path: str, checkpoint: str, table: str | None =
 
 def ingest_entity(stream: DataFrame, entity: str, path: str, checkpoint: str,
                   table: str | None = None, available_now: bool = True,
-                  fmt: str = "parquet") -> StreamingQuery:
-    """Start one ingestion query: decode, clean and append one entity's messages."""
-    return start_append(clean_entity(stream, entity), path, checkpoint, table, available_now,
+                  fmt: str = "parquet", keep: Sequence[str] = ()) -> StreamingQuery:
+    """Start one ingestion query: decode, clean and append one entity's messages.
+    The table also gets the ``keep`` columns of the messages."""
+    return start_append(clean_entity(stream, entity, keep), path, checkpoint, table, available_now,
                         fmt=fmt)
 
 
 def ingest_all(stream_factory, root: str, available_now: bool = True,
                table_prefix: str | None = None,
-               fmt: str = "parquet") -> dict[str, tuple[StreamingQuery, str]]:
+               fmt: str = "parquet",
+               keep: Sequence[str] = ()) -> dict[str, tuple[StreamingQuery, str]]:
     """Start three independent ingestion queries, one per entity, each with
     its own source, checkpoint and table (in the format ``fmt``) under ``root``.
 
@@ -110,7 +112,7 @@ def ingest_all(stream_factory, root: str, available_now: bool = True,
         path = f"{root}/tables/{entity}"
         table = f"{table_prefix}_{entity}" if table_prefix else None
         query = ingest_entity(stream_factory(), entity, path, f"{root}/checkpoints/{entity}",
-                              table, available_now, fmt)
+                              table, available_now, fmt, keep)
         started[entity] = (query, path)
     return started
 

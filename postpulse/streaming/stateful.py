@@ -66,6 +66,24 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
 
 # Deduplication ---------------------------------------------------------------
 
+def unseen_messages(batch: DataFrame, batch_id: int, path: str, period: str) -> DataFrame:
+    """Each message of the batch once, without those that earlier batches stored at ``path``.
+
+    ``period`` is a column that all copies of a message share, and the first one by which
+    the stored table is split. Only folders of the batch's periods are listed and read.
+    """
+    fresh = batch.dropDuplicates(MESSAGE_KEY)
+    periods = sorted(str(row[0]) for row in batch.select(period).distinct().collect())
+    if not periods:
+        return fresh
+    seen = read_if_present(batch.sparkSession, f"{path}/{period}={{{','.join(periods)}}}",
+                           basePath=path)
+    if seen is None:
+        return fresh
+    return fresh.join(seen.where(F.col("batch_id") < batch_id).select(*MESSAGE_KEY),
+                      MESSAGE_KEY, "left_anti")
+
+
 def dedupe_messages(stream: DataFrame, target: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append each message (stream, shard, sequence number) once to ``target``.
@@ -77,15 +95,9 @@ def dedupe_messages(stream: DataFrame, target: str, checkpoint: str,
     arriving any time later is still recognised.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(MESSAGE_KEY).withColumn(
-            "arrival_hour", F.date_format("approximate_arrival_timestamp", "yyyy-MM-dd-HH"))
-        seen = read_batches(spark, target, before=batch_id)
-        if seen is not None:
-            hours = [r[0] for r in fresh.select("arrival_hour").distinct().collect()]
-            seen = seen.where(F.col("arrival_hour").isin(hours)).select(
-                "arrival_hour", *MESSAGE_KEY)
-            fresh = fresh.join(seen, ["arrival_hour", *MESSAGE_KEY], "left_anti")
+        hour = F.date_format("approximate_arrival_timestamp", "yyyy-MM-dd-HH")
+        fresh = unseen_messages(batch.withColumn("arrival_hour", hour), batch_id, target,
+                                "arrival_hour")
         write_batch(fresh, target, batch_id, ["arrival_hour"])
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -178,3 +178,14 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for name in in_utc:
         assert in_utc[name] == elsewhere[name], name
+
+
+def test_hours_that_daylight_saving_skips_stay_utc_hours(spark):
+    rows = spark.createDataFrame([("2021-03-14 02:30:00",), ("1969-12-31 23:59:59",)], "at string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        utc = utc_wall_clock(parse_timestamp("at"))
+        got = [tuple(row) for row in rows.select(F.year(utc), F.month(utc), F.hour(utc)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(2021, 3, 2), (1969, 12, 23)]

@@ -75,6 +75,12 @@ def test_merging_batches_in_any_order_or_twice_gives_one_merge(spark, odd, tmp_p
     a = sorted(dimension.read_posters(spark, once).collect())
     b = sorted(dimension.read_posters(spark, split).collect())
     assert a == b
+    # one more post of one poster rewrites one bucket
+    dimension.merge_posters(spark, obs.limit(1), once)
+    versions = spark.read.parquet(f"{once}/posters").groupBy("batch_id").agg(
+        F.count_distinct("bucket").alias("buckets")).collect()
+    assert {row.batch_id: row.buckets for row in versions}[1] == 1
+    assert sorted(dimension.read_posters(spark, once).collect()) == a
 
 
 def test_hotspots_cover_every_valid_point_with_its_nearest_centre(spark, sf001):

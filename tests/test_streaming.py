@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.plans.sql import reference_sql, report_counts_sql
 from postpulse.schemas import STREAM_MESSAGES
 from postpulse.sources.tables import read_stream_capture
-from postpulse.streaming import ingest, stateful
+from postpulse.streaming import archive, ingest, stateful
 from tests.compare import assert_matches_reference, assert_same_bag, duck
 
 RUNNERS = {
@@ -24,6 +24,7 @@ RUNNERS = {
     "stream_match_post_geo": stateful.run_stream_match_post_geo,
     "stream_category_counts_by_country": stateful.run_stream_category_counts_by_country,
     "stream_match_events": stateful.run_stream_match_events,
+    "stream_archive_replay": archive.run_stream_archive_replay,
 }
 
 
@@ -203,3 +204,28 @@ def test_upsert_over_many_batches_matches_one_pass(spark, odd, tmp_path):
     stateful.upsert_latest_posts(stream, out, str(tmp_path / "ck"), buckets=4).awaitTermination()
     expected = duck(odd).execute(reference_sql("stream_latest_post_by_ind")).fetchall()
     assert_same_bag(stateful.read_latest_posts(spark, out).collect(), expected)
+
+
+def test_archive_keeps_each_message_once_and_replays_chosen_days(spark, odd, tmp_path):
+    capture = read_stream_capture(spark, odd)
+    arrival_date = F.to_date("approximate_arrival_timestamp")
+    days = sorted(r[0] for r in capture.select(arrival_date).distinct().collect())
+    folder, store = tmp_path / "capture", str(tmp_path / "archive")
+    # each delivery repeats messages of earlier ones, and the last run finds nothing new
+    for number, first in enumerate([days[len(days) // 2], days[0], None]):
+        if first:
+            capture.where(arrival_date >= first).write.parquet(f"{folder}/{number}")
+        stream = ingest.open_stream(spark, str(folder), options={"recursiveFileLookup": "true"})
+        archive.archive_messages(stream, store, str(tmp_path / "ck")).awaitTermination()
+    once = capture.dropDuplicates(stateful.MESSAGE_KEY)
+    names = STREAM_MESSAGES.names
+    kept = spark.read.schema(archive.ARCHIVED).parquet(store)
+    assert_same_bag(kept.select(*names).collect(), once.select(*names).collect())
+
+    first, last = days[1], days[-2]
+    chosen = once.where(arrival_date.between(first, last))
+    for _ in range(2):  # a replay that is run again adds nothing
+        tables = archive.replay(spark, store, str(tmp_path / "rebuilt"), first, last)
+    for entity, path in tables.items():
+        rebuilt = spark.read.parquet(path).drop(*archive.ORIGIN)
+        assert_same_bag(rebuilt.collect(), ingest.clean_entity(chosen, entity).collect())
