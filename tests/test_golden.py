@@ -17,6 +17,7 @@ from postpulse.functions.rules import (
     parse_whole_number,
     remove_text,
     split_tags,
+    utc_wall_clock,
 )
 from postpulse.operators.cleaning import clean_posts
 from postpulse.plans import reports
