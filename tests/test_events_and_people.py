@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans import current_events, people, places, stream_checks
-from postpulse.schemas import RAW_USERS
+from postpulse.plans import current_events, people, places, reconcile, stream_checks
+from postpulse.schemas import CLEAN_GEO, CLEAN_POSTS, CLEAN_USERS, RAW_USERS
 from postpulse.sources.messages import decode_payloads
 from postpulse.sources.tables import read_raw, read_stream_capture, read_table
 from postpulse.sources.topics import parse_lines
@@ -23,7 +23,8 @@ from tests.conftest import data_dir
     ("impute_missing_country", places.run_impute_missing_country),
     ("stream_poster_sessions", sessions.run_stream_poster_sessions),
     ("stream_late_arrivals", stream_checks.run_stream_late_arrivals),
-    ("payload_schema_drift", stream_checks.run_payload_schema_drift)])
+    ("payload_schema_drift", stream_checks.run_payload_schema_drift),
+    ("reconcile_batch_and_stream", reconcile.run_reconcile_batch_and_stream)])
 def test_matches_reference(spark, folder, name, run):
     source = data_dir(folder)
     assert_matches_reference(run(spark, source), source, name)
@@ -128,3 +129,21 @@ def test_a_repeated_key_keeps_the_record(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     row = lines.selectExpr("value", "cast(value as binary) as data")
     assert [(r.ind, r.country) for r in decode_payloads(row, "geo").collect()] == [(6, "A")]
+
+
+def test_differences_between_two_sides_are_counted_and_stored(spark, tmp_path):
+    def side(*users):  # made-up users
+        return {"pin": spark.createDataFrame([], CLEAN_POSTS),
+                "geo": spark.createDataFrame([], CLEAN_GEO),
+                "user": spark.createDataFrame([(*user, None) for user in users], CLEAN_USERS)}
+
+    landed = side((1, "Ann", 30), (1, "Ann", 30), (2, "Bob", None), (3, "Cy", 5), (None, "x", 1))
+    streamed = side((1, "Ann", 30), (2, "Bob", 7), (2, "Bob", None), (4, "Di", 9), (5, "Ed", 9))
+    for a, b, alone in ((landed, streamed, (1, 2)), (streamed, landed, (2, 1))):
+        path = str(tmp_path / str(alone[0]))
+        found = {(r.entity, r.field): tuple(r)[2:] for r in reconcile.reconcile(a, b, path).collect()}
+        assert len(found) == 16 and found["pin", "title"] == (0, 0, 0, 0)
+        assert found["user", "user_name"] == (*alone, 2, 0)
+        assert found["user", "age"] == (*alone, 2, 1)
+        stored = spark.read.parquet(path).collect()
+        assert {(r.ind, r.field, r.value) for r in stored} == {(2, "age", None), (2, "age", "7")}
