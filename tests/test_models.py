@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.graph import connected_components
-from postpulse.plans import dimension, models, sketches
+from postpulse.plans import dimension, follower_history, models, sketches
 from postpulse.plans.reports import load_clean
 from tests.compare import assert_matches_reference, reference_rows
 
@@ -18,6 +18,7 @@ RUNNERS = {
     "approx_top_tags": sketches.run_approx_top_tags,
     "tag_cooccurrence_components": models.run_tag_cooccurrence_components,
     "upsert_poster_dimension": dimension.run_upsert_poster_dimension,
+    "poster_follower_history": follower_history.run_poster_follower_history,
 }
 
 
@@ -83,6 +84,30 @@ def test_merging_batches_in_any_order_or_twice_gives_one_merge(spark, odd, tmp_p
     assert sorted(dimension.read_posters(spark, once).collect()) == a
 
 
+def test_late_posts_split_and_join_follower_periods(spark, tmp_path):
+    def merge(*rows):  # made-up posts of one poster: id, count and time
+        observed = spark.createDataFrame([("Ann", *row) for row in rows],
+                                         "poster_name string, ind long, follower_count int, at string")
+        follower_history.merge_history(observed.select(
+            "poster_name", "ind", "follower_count", F.to_timestamp("at").alias("timestamp")),
+            str(tmp_path))
+        found = follower_history.read_history(spark, str(tmp_path)).orderBy("valid_from").collect()
+        return [(str(r.valid_from)[5:13], r.valid_to and str(r.valid_to)[5:13], r.follower_count,
+                 r.events) for r in found]
+
+    first = [(1, 10, "2020-01-01 05:00:00"), (2, 10, "2020-01-03 05:00:00"),
+             (3, 20, "2020-01-03 09:00:00")]
+    two = [("01-01 05", "01-03 09", 10, 2), ("01-03 09", None, 20, 1)]
+    assert merge(*first) == two
+    assert merge(*first[1:]) == two
+    assert merge((4, 30, "2020-01-02 05:00:00")) == [
+        ("01-01 05", "01-02 05", 10, 1), ("01-02 05", "01-03 05", 30, 1),
+        ("01-03 05", "01-03 09", 10, 1), ("01-03 09", None, 20, 1)]
+    # a larger count at the same time takes the place of the smaller one
+    assert merge((2, 30, "2020-01-03 05:00:00")) == [
+        ("01-01 05", "01-02 05", 10, 1), ("01-02 05", "01-03 09", 30, 2), ("01-03 09", None, 20, 1)]
+
+
 def test_hotspots_cover_every_valid_point_with_its_nearest_centre(spark, sf001):
     _, geo, _ = load_clean(spark, sf001)
     hot = models.location_hotspot_clusters(geo, k=5).collect()
