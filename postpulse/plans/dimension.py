@@ -56,10 +56,12 @@ def merge_posters(spark: SparkSession, observations: DataFrame, target: str,
             version = stored.agg(F.max("batch_id")).first()[0] + 1
             old = newest_versions(stored.where(F.col("bucket").isin(touched)))
             members = old.unionByName(new).groupBy("bucket", "poster_name", "ind").agg(*_latest())
-        write_batch(members, f"{target}/members", version, ["bucket"])
+        write_batch(members.hint("rebalance", "bucket"), f"{target}/members", version,
+                    ["bucket"])
         merged = spark.read.parquet(f"{target}/members").where(F.col("batch_id") == version)
-        write_batch(merged.groupBy("bucket", "poster_name").agg(
-            *_latest(), F.count("*").alias("posts")), f"{target}/posters", version, ["bucket"])
+        posters = merged.groupBy("bucket", "poster_name").agg(
+            *_latest(), F.count("*").alias("posts"))
+        write_batch(posters.hint("rebalance", "bucket"), f"{target}/posters", version, ["bucket"])
     new.unpersist()
 
 
