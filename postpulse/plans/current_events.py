@@ -36,16 +36,27 @@ ARRIVAL = ["approximate_arrival_timestamp", "sequence_number", "shard_id", "stre
 BUCKETS = 256
 
 
-def _nulls_last(record: Column, entity: str) -> Column:
-    """Orders records by their columns, arrays by element, with NULL last."""
-    def term(value: Column) -> Column:
-        return F.struct(value.isNull(), value)
-
-    terms = [F.transform(record[name], term) if name == "coordinates" else term(record[name])
-             for name in RECORDS[entity].names]
+def _sortable(record: Column, entity: str) -> Column:
+    """The record as a struct that orders by its columns, arrays by element, with NULL last."""
+    def pair(value: Column) -> Column:
+        return F.struct(value.isNull().alias("missing"), value.alias("value"))
+
+    terms = []
+    for name in RECORDS[entity].names:
+        value = record[name]
+        terms += [F.transform(value, pair).alias(name)] if name == "coordinates" else \
+            [value.isNull().alias(f"{name}_missing"), value.alias(name)]
     return F.when(record.isNotNull(), F.struct(*terms))
 
 
+def _unsorted(sortable: Column, entity: str) -> Column:
+    """The record that :func:`_sortable` was given."""
+    values = [F.transform(sortable[name], lambda pair: pair["value"]) if name == "coordinates"
+              else sortable[name] for name in RECORDS[entity].names]
+    return F.when(sortable.isNotNull(), F.struct(
+        *[value.alias(name) for name, value in zip(RECORDS[entity].names, values)]))
+
+
 def _wide(records: dict[str, DataFrame]) -> DataFrame:
     """One row per id from rows of (ind, landed, streamed) for each entity."""
     rows = []
@@ -64,9 +75,9 @@ def _current(rows: DataFrame) -> DataFrame:
     """The current records of each id; landed ones only where there is no message."""
     best = []
     for entity in ENTITY_ORDER:
-        landed, streamed = F.col(f"{entity}_landed"), F.max(f"{entity}_streamed")
-        first = F.min_by(landed, _nulls_last(landed, entity))
-        best += [F.when(streamed.isNull(), first).alias(f"{entity}_landed"),
+        first = F.min(_sortable(F.col(f"{entity}_landed"), entity))
+        streamed = F.max(f"{entity}_streamed")
+        best += [F.when(streamed.isNull(), _unsorted(first, entity)).alias(f"{entity}_landed"),
                  streamed.alias(f"{entity}_streamed")]
     return rows.groupBy("ind").agg(*best)
 
@@ -92,18 +103,22 @@ def merge_events(events: DataFrame, target: str, buckets: int = BUCKETS) -> None
     Only buckets that ``events`` touch are read and written. A merge that stopped
     half-way can be run again: what it has written already changes nothing.
     """
-    new = events.withColumn("bucket", F.pmod(F.xxhash64("ind"), F.lit(buckets)).cast("int")) \
-        .persist()
-    touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+    def store(rows: DataFrame, version: int) -> None:
+        # Rows of a bucket meet before the write; else every task adds a file to every bucket.
+        write_batch(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), target, version,
+                    ["bucket"])
+
+    bucket = F.pmod(F.xxhash64("ind"), F.lit(buckets)).cast("int")
     stored = read_if_present(events.sparkSession, target)
-    version, merged = 0, new
-    if stored is not None:
-        version = stored.agg(F.max("batch_id")).first()[0] + 1
-        old = newest_versions(stored.where(F.col("bucket").isin(touched)))
-        merged = _current(old.unionByName(new).drop("bucket")) \
-            .withColumn("bucket", F.pmod(F.xxhash64("ind"), F.lit(buckets)).cast("int"))
+    if stored is None:
+        store(events, 0)
+        return
+    new = events.persist()
+    touched = [row.bucket for row in new.select(bucket.alias("bucket")).distinct().collect()]
     if touched:
-        write_batch(merged, target, version, ["bucket"])
+        version = stored.agg(F.max("batch_id")).first()[0] + 1
+        old = newest_versions(stored.where(F.col("bucket").isin(touched))).drop("bucket")
+        store(_current(old.unionByName(new)), version)
     new.unpersist()
 
 

@@ -81,8 +81,13 @@ def payload_text(data: Column | str) -> Column:
 def parse_payload(text: Column, schema: StructType) -> Column:
     """Parse JSON text against ``schema``: text that is not one JSON object
     gives a struct of NULLs; a field of the wrong JSON type is NULL."""
-    record = json_object(text)
-    return F.struct(*[json_field(record, field).alias(field.name) for field in schema.fields])
+    return F.get(_parsed(text, schema), F.lit(0))
+
+
+def _parsed(text: Column, schema: StructType) -> Column:
+    """The parsed record as an array of one; so the text is parsed once for all fields."""
+    return F.transform(F.array(json_object(text)), lambda record: F.struct(
+        *[json_field(record, field).alias(field.name) for field in schema.fields]))
 
 
 def json_object(text: Column) -> Column:
@@ -97,8 +102,9 @@ def json_object(text: Column) -> Column:
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit("}")))
-    record = F.try_variant_get(listed, "$[0]", "variant")
-    return F.when(named.isNotNull() & F.schema_of_variant(record).startswith("OBJECT"), record)
+    first = F.array(F.try_variant_get(listed, "$[0]", "variant"))
+    return F.get(F.filter(first, lambda record: F.schema_of_variant(record).startswith("OBJECT")
+                          & named.isNotNull()), F.lit(0))
 
 
 #: Names of the JSON types that a column type accepts.
@@ -116,11 +122,9 @@ def json_field(record: Column, field: StructField) -> Column:
 def decode_payloads(messages: DataFrame, entity: str, keep: list[str] | None = None) -> DataFrame:
     """Decode the ``data`` column into the raw record columns of ``entity``,
     keeping the ``keep`` metadata columns in front; works on streams too."""
-    schema = RAW_SCHEMAS[entity]
-    keep = keep or []
-    return messages.select(*[F.col(c) for c in keep],
-                           parse_payload(payload_text("data"), schema).alias("_record")) \
-        .select(*keep, *[F.col(f"_record.{f}").alias(f) for f in schema.fieldNames()])
+    # Later filters on the fields stay behind the inline, so they don't parse a payload again.
+    return messages.select(*[F.col(c) for c in keep or []],
+                           F.inline_outer(_parsed(payload_text("data"), RAW_SCHEMAS[entity])))
 
 
 def decode_stream_batch(messages: DataFrame, entity: str = "geo") -> DataFrame:

@@ -14,6 +14,7 @@ is delivered.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -230,9 +231,13 @@ def upsert_latest_posts(stream: DataFrame, target: str, checkpoint: str,
 
 
 def newest_versions(stored: DataFrame) -> DataFrame:
-    """The rows of each bucket's newest version."""
-    newest = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+    """The rows of each bucket's newest version; only the folders of these are read."""
+    buckets = defaultdict(list)
+    for row in stored.groupBy("bucket").agg(F.max("batch_id").alias("version")).collect():
+        buckets[row.version].append(row.bucket)
+    newest = [(F.col("batch_id") == version) & F.col("bucket").isin(some)
+              for version, some in buckets.items()]
+    return stored.where(reduce(Column.__or__, newest, F.lit(False))).drop("batch_id")
 
 
 def read_latest_posts(spark: SparkSession, target: str) -> DataFrame | None:

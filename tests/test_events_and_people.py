@@ -54,6 +54,18 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark, sf0001, tmp_path):
     assert {row.batch_id: row["count"] for row in versions} == {0: 16, 1: 1}
 
 
+def test_a_merge_writes_one_file_for_each_small_bucket(spark, sf0001, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as with tables large enough for many tasks
+    try:
+        for _ in range(2):
+            current_events.merge_events(current_events.message_events(
+                read_stream_capture(spark, sf0001)), str(tmp_path), buckets=16)
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 16
+
+
 def test_missing_names_join_people(spark, tmp_path):
     day, other = "2020-01-01 00:00:00", "2021-01-01 00:00:00"
     rows = [  # made-up people
