@@ -159,3 +159,18 @@ def test_differences_between_two_sides_are_counted_and_stored(spark, tmp_path):
         assert found["user", "age"] == (*alone, 2, 1)
         stored = spark.read.parquet(path).collect()
         assert {(r.ind, r.field, r.value) for r in stored} == {(2, "age", None), (2, "age", "7")}
+
+
+def test_only_events_whose_records_differ_are_compared_by_field(spark):
+    def side(*posts):  # made-up posts
+        return {"pin": spark.createDataFrame(posts, "ind long, title string, description string")
+                .select(*[F.col(f.name) if f.name in ("ind", "title", "description")
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_POSTS])}
+
+    landed = side((1, "ab", "c"), (2, "a", None), (3, "a", "b"), (3, "a", "b"), (4, "-", None),
+                  (5, "x", "y"), (6, "a", "b"), (6, "c", "d"))
+    streamed = side((1, "a", "bc"), (2, None, "a"), (3, "a", "b"), (4, None, "-"), (7, "x", "y"),
+                    (6, "c", "d"), (6, "a", "b"))
+    found = reconcile.compare_records(landed, streamed).where("landed and streamed").collect()
+    assert {row.ind: row.unequal for row in found} == {
+        1: True, 2: True, 3: False, 4: True, 6: False}
